@@ -9,7 +9,8 @@ their keys are assigned, which also cuts their lineage.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,26 @@ class Warehouse:
     def dims(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in DIMENSIONS}
 
+    def materialize(self, names: Iterable[str] | None = None, parallelism: int = 4) -> None:
+        """Build the named tables (default: all fifteen), independent ones at once.
+
+        Tables are built in dependency waves (dimensions, the product dimension,
+        facts, quality report); within a wave Spark runs the jobs concurrently,
+        which keeps the cluster busy while small dimensions are keyed.
+        """
+        wanted = set(WAREHOUSE_TABLES if names is None else names)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for wave in BUILD_WAVES:
+                todo = [n for n in wave if n in wanted and n not in self._tables]
+                for name, df in zip(todo, pool.map(self._build, todo)):
+                    self._tables[name] = df
+
+    def _build(self, name: str) -> DataFrame:
+        builder = _BUILDERS.get(name)
+        if builder is None:
+            raise KeyError(f"unknown warehouse table {name}")
+        return builder(self)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             builder = _BUILDERS.get(name)
@@ -58,8 +79,11 @@ def _dims_for_leads(wh: Warehouse) -> dict[str, DataFrame]:
 
 def _quality(wh: Warehouse) -> DataFrame:
     from starmart.plans.quality import etl_quality_report
+    from starmart.session import checkpoint_dir
 
-    return etl_quality_report(wh)
+    # 39 rows read by several panels: computed once and checkpointed.
+    checkpoint_dir(wh.spark)
+    return etl_quality_report(wh).checkpoint(eager=True)
 
 
 _BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -83,6 +107,14 @@ _BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 assert set(_BUILDERS) == set(WAREHOUSE_TABLES) and set(FACTS) <= set(_BUILDERS)
 
+# Tables of one wave depend only on tables of earlier waves.
+BUILD_WAVES = [
+    [n for n in DIMENSIONS if n != "dim_product"],
+    ["dim_product"],
+    list(FACTS),
+    ["etl_quality_report"],
+]
+
 
 _OPEN: dict[tuple[str, str, str], Warehouse] = {}
 
@@ -110,6 +142,14 @@ def build_warehouse(
     Returns ``(table_name, row_count)`` for the fifteen written tables.
     """
     wh = Warehouse(read_sources(spark, source_dir, fmt))
+    return store_warehouse(spark, wh, warehouse_dir, refresh)
+
+
+def store_warehouse(
+    spark: SparkSession, wh: Warehouse, warehouse_dir: str, refresh: str | None = None
+) -> DataFrame:
+    """Write all fifteen tables of `wh` as one published refresh."""
+    wh.materialize()
     tables = {name: wh.table(name) for name in WAREHOUSE_TABLES}
     return write_warehouse(spark, tables, warehouse_dir, refresh)
 

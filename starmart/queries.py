@@ -21,8 +21,7 @@ from starmart.plans import quality as Q
 from starmart.plans import reports as R
 from starmart.plans import summaries as S
 from starmart.plans import views as V
-from starmart.plans.warehouse import build_warehouse as _build_warehouse
-from starmart.plans.warehouse import open_warehouse
+from starmart.plans.warehouse import open_warehouse, store_warehouse
 from starmart.plans.warehouse import warehouse_sql as _warehouse_sql
 from starmart.session import checkpoint_dir
 from starmart.sources import raw as raw_sources
@@ -46,11 +45,15 @@ _STORED: dict[tuple[str, str], tuple[StoredWarehouse, DataFrame]] = {}
 
 
 def _stored(spark: SparkSession, source_dir: str) -> tuple[StoredWarehouse, DataFrame]:
-    """The warehouse written for this session and source folder (written once)."""
+    """The warehouse written for this session and source folder (written once).
+
+    It stores the session's tables, so a refresh after other reports reuses
+    the dimensions and facts they already built.
+    """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     if key not in _STORED:
         location = _work_dir(spark, "warehouse", source_dir)
-        written = _build_warehouse(spark, source_dir, location)
+        written = store_warehouse(spark, _wh(spark, source_dir), location)
         _STORED[key] = (StoredWarehouse(spark, location), written)
     return _STORED[key]
 

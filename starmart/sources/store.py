@@ -11,6 +11,7 @@ left in place for the operator's retention policy to remove.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -43,21 +44,26 @@ def write_warehouse(
     tables: dict[str, DataFrame],
     location: str,
     refresh: str | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Write every table of one refresh, then publish it with a manifest.
 
-    Returns ``(table_name, row_count)`` per written table, counted from the
-    written files.
+    Tables are written concurrently; the manifest is written only after all
+    of them succeeded.  Returns ``(table_name, row_count)`` per written table,
+    counted from the written files.
     """
     refresh = refresh or new_refresh_id()
     base = refresh_path(location, refresh)
-    counts = []
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         path = f"{base}/{name}"
         df.write.mode("errorifexists").parquet(path)
         # Parquet footers hold row counts, so this reads no table data.
-        written = spark.read.parquet(path).count()
-        counts.append((name, written))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(write, tables.items()))
     manifest = spark.createDataFrame(
         [(refresh, name, n) for name, n in counts],
         "refresh_id string, table_name string, row_count bigint",
