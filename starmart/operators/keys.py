@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir
@@ -53,17 +53,18 @@ def with_row_key(
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col(_POS), _ROW_BITS)
-    counts = ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT))
-    # One row per partition, so this small window is bounded by the partition count.
-    offsets = counts.select(
-        _PART,
-        F.coalesce(
-            F.sum(_COUNT).over(
-                Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias(_OFFSET),
+    # Row counts per partition: one small row per partition (the partition count
+    # bounds it), computed once here so later readers of the keyed table only
+    # scan the checkpoint and join this tiny local table.
+    counts = sorted(
+        (r[_PART], r[_COUNT])
+        for r in ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT)).collect()
     )
+    running, rows = 0, []
+    for pid, n in counts:
+        rows.append((pid, running))
+        running += n
+    offsets = df.sparkSession.createDataFrame(rows, f"{_PART} long, {_OFFSET} long")
     local = F.col(_POS).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     keyed = ranged.join(F.broadcast(offsets), part == F.col(_PART)).withColumn(
         key_name, (F.col(_OFFSET) + local + 1).cast("long")

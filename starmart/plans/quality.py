@@ -230,30 +230,70 @@ def closed_deals_missing_declared_revenue(sources) -> DataFrame:
 # ---------------------------------------------------------------- the report
 
 
+def _duplicates(key: str):
+    return F.count(F.lit(1)) - F.count_distinct(F.struct(F.col(key)))
+
+
+def _nulls(column: str):
+    return F.count_if(F.col(column).isNull())
+
+
+# Checks that read a single source, computed together with its row count.
+SOURCE_CHECKS = {
+    "orders": [
+        ("duplicates", "duplicated_order_ids", lambda: _duplicates("order_id")),
+        ("missing", "orders_missing_delivered_customer_date",
+         lambda: _nulls("order_delivered_customer_date")),
+    ],
+    "customers": [("duplicates", "duplicated_customer_ids", lambda: _duplicates("customer_id"))],
+    "sellers": [("duplicates", "duplicated_seller_ids", lambda: _duplicates("seller_id"))],
+    "mql": [("duplicates", "duplicated_mql_ids", lambda: _duplicates("mql_id"))],
+    "products": [("missing", "products_missing_category", lambda: _nulls("product_category_name"))],
+    "reviews": [("missing", "reviews_missing_score", lambda: _nulls("review_score"))],
+    "closed_deals": [
+        ("missing", "closed_deals_missing_declared_revenue",
+         lambda: _nulls("declared_monthly_revenue")),
+    ],
+}
+
+
+def source_profile(sources) -> DataFrame:
+    """Row counts plus the duplicate and missing-value checks, one scan per source."""
+    parts = []
+    for name in SOURCES:
+        checks = [("raw_rows", name, lambda: F.count(F.lit(1)))] + SOURCE_CHECKS.get(name, [])
+        measured = sources[name].agg(*[m().alias(f"c{i}") for i, (_, _, m) in enumerate(checks)])
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(area).alias("area"),
+                    F.lit(check).alias("check_name"),
+                    F.col(f"c{i}").cast("long").alias("value"),
+                )
+                for i, (area, check, _) in enumerate(checks)
+            ]
+        )
+        parts.append(measured.select(F.explode(rows).alias("r")).select("r.*"))
+    return _union(parts)
+
+
 def etl_quality_report(wh) -> DataFrame:
     """All 39 checks as ``(area, check_name, value, value_num)``.
 
     `value` is the count as plain digits, or the note text; `value_num` is the
-    count as a double and 0 for the note.
+    count as a double and 0 for the note.  Each source is scanned once for its
+    own checks; the relationship checks add one pass per pair of tables.
     """
     s = wh.sources
     counts = _union(
         [
-            raw_rows(s),
+            source_profile(s),
             dimension_rows(wh),
             fact_rows(wh),
             order_relationships(s),
             items_without_order(s),
             deals_without_mql(s),
             closed_deal_sellers_not_in_marketplace_sellers(s),
-            duplicated_order_ids(s),
-            duplicated_customer_ids(s),
-            duplicated_seller_ids(s),
-            duplicated_mql_ids(s),
-            orders_missing_delivered_customer_date(s),
-            products_missing_category(s),
-            reviews_missing_score(s),
-            closed_deals_missing_declared_revenue(s),
         ]
     ).select("area", "check_name", F.col("value").cast("string").alias("value"))
     report = counts.unionByName(source_notes(s))
