@@ -26,7 +26,7 @@ def _col(c: str | Column) -> Column:
 
 
 def with_row_key(
-    df: DataFrame, key_name: str, order_by: Sequence[str | Column]
+    df: DataFrame, key_name: str, order_by: Sequence[str | Column], unique: bool = False
 ) -> DataFrame:
     """Prepend a gapless 1..n key that follows `order_by` (ascending, NULLs last).
 
@@ -34,20 +34,28 @@ def with_row_key(
     rows are range-partitioned and sorted on the order, each row takes its
     position inside its partition, and the running row count of the earlier
     partitions is added.  The sorted partitions are checkpointed to the shared
-    checkpoint folder first, so the partition contents that were counted are
-    exactly the ones that get numbered, even if an executor is lost.
+    checkpoint folder, so the partition contents that were counted are exactly
+    the ones that get numbered, even if an executor is lost.
 
-    Rows that tie on the whole order are exact copies for every caller here; a
-    tie-breaker lets the range partitioner split a large group of copies over
-    several partitions.  Which copy takes which key cannot be told apart, so
-    the result is the same on every run.
+    Pass `unique=True` when `order_by` never ties (a natural key): partition
+    assignment then depends only on the values and the partitioner's fixed
+    bounds, so a retried task reproduces it.
+
+    Otherwise rows that tie on the whole order are exact copies.  A large group
+    of copies must not land in one partition, so each row gets a tie-breaker
+    that lets the range partitioner split the group.  The input is checkpointed
+    first and the tie-breaker taken from that stored copy, so it is the same in
+    every task attempt; which copy takes which key cannot be told apart, so the
+    keyed table is the same on every run.
     """
     checkpoint_dir(df.sparkSession)
     order = [_col(c).asc_nulls_last() for c in order_by]
+    if not unique:
+        df = df.withColumn(_TIE, F.monotonically_increasing_id()).checkpoint(eager=True)
+        order.append(F.col(_TIE).asc())
     ranged = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(*order, F.col(_TIE))
-        .sortWithinPartitions(*order, F.col(_TIE))
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .drop(_TIE)
         .withColumn(_POS, F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -69,7 +77,7 @@ def with_row_key(
     keyed = ranged.join(F.broadcast(offsets), part == F.col(_PART)).withColumn(
         key_name, (F.col(_OFFSET) + local + 1).cast("long")
     )
-    return keyed.select(key_name, *[c for c in df.columns])
+    return keyed.select(key_name, *[c for c in df.columns if c != _TIE])
 
 
 def dedupe_keep_first(

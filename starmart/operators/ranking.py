@@ -37,7 +37,7 @@ def label_dimension(
         spark = source.sparkSession
         extra = spark.createDataFrame([(m,) for m in extra_members], f"{name} string")
         members = members.unionByName(extra)
-    return with_row_key(members.distinct(), key, [name])
+    return with_row_key(members.distinct(), key, [name], unique=True)
 
 
 def top_k(df: DataFrame, k: int, order_by: Sequence[Column]) -> DataFrame:

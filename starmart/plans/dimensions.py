@@ -61,7 +61,7 @@ def dim_customer(sources: Sources) -> DataFrame:
     city and state, NULLs last.
     """
     customers = dedupe_keep_first(sources["customers"], ["customer_id"])
-    return with_row_key(customers, "customer_key", ["customer_id"])
+    return with_row_key(customers, "customer_key", ["customer_id"], unique=True)
 
 
 def dim_seller(sources: Sources) -> DataFrame:
@@ -78,7 +78,7 @@ def dim_seller(sources: Sources) -> DataFrame:
         .join(market.select("seller_id"), "seller_id", "left_anti")
     )
     members = market.unionByName(deal_only, allowMissingColumns=True)
-    return with_row_key(members, "seller_key", ["seller_id"])
+    return with_row_key(members, "seller_key", ["seller_id"], unique=True)
 
 
 def dim_product_category(sources: Sources) -> DataFrame:
@@ -108,7 +108,7 @@ def dim_product_category(sources: Sources) -> DataFrame:
             F.coalesce("translated", "product_category_name"),
         ).alias("product_category_name_english"),
     )
-    return with_row_key(members, "category_key", ["product_category_name"])
+    return with_row_key(members, "category_key", ["product_category_name"], unique=True)
 
 
 def dim_product(sources: Sources, categories: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def dim_product(sources: Sources, categories: DataFrame) -> DataFrame:
         "product_height_cm",
         "product_width_cm",
     )
-    return with_row_key(members, "product_key", ["product_id"])
+    return with_row_key(members, "product_key", ["product_id"], unique=True)
 
 
 def dim_payment_type(sources: Sources) -> DataFrame:
@@ -198,7 +198,7 @@ def dim_sales_team(sources: Sources) -> DataFrame:
     pairs = sources["closed_deals"].select(
         fill_unknown("sdr_id").alias("sdr_id"), fill_unknown("sr_id").alias("sr_id")
     ).distinct()
-    return with_row_key(pairs, "sales_team_key", ["sdr_id", "sr_id"])
+    return with_row_key(pairs, "sales_team_key", ["sdr_id", "sr_id"], unique=True)
 
 
 def build_dimensions(sources: Sources) -> dict[str, DataFrame]:
