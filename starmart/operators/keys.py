@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir
+from starmart.session import freeze
 
 _POS = "__starmart_pos"
 _TIE = "__starmart_tie"
@@ -33,9 +33,11 @@ def with_row_key(
     A global ``row_number()`` would move every row into one partition.  Instead
     rows are range-partitioned and sorted on the order, each row takes its
     position inside its partition, and the running row count of the earlier
-    partitions is added.  The sorted partitions are checkpointed to the shared
-    checkpoint folder, so the partition contents that were counted are exactly
-    the ones that get numbered, even if an executor is lost.
+    partitions is added.  Positions are taken while the sorted partitions are
+    written as Parquet to the shared checkpoint folder (see
+    :func:`starmart.session.freeze`), so the stored positions are the ones that
+    get counted and numbered, even if an executor is lost, and readers of the
+    keyed table get column pruning.
 
     Pass `unique=True` when `order_by` never ties (a natural key): partition
     assignment then depends only on the values and the partitioner's fixed
@@ -43,27 +45,28 @@ def with_row_key(
 
     Otherwise rows that tie on the whole order are exact copies.  A large group
     of copies must not land in one partition, so each row gets a tie-breaker
-    that lets the range partitioner split the group.  The input is checkpointed
-    first and the tie-breaker taken from that stored copy, so it is the same in
-    every task attempt; which copy takes which key cannot be told apart, so the
-    keyed table is the same on every run.
+    that lets the range partitioner split the group.  The input is stored first
+    and the tie-breaker taken while reading that stored copy, whose file splits
+    and row order are fixed, so it is the same in every task attempt.  Which
+    copy takes which key cannot be told apart, so the keyed table is the same
+    on every run.
     """
-    checkpoint_dir(df.sparkSession)
+    columns = list(df.columns)
     order = [_col(c).asc_nulls_last() for c in order_by]
     if not unique:
-        df = df.withColumn(_TIE, F.monotonically_increasing_id()).checkpoint(eager=True)
+        df = freeze(df, "keys-input").withColumn(_TIE, F.monotonically_increasing_id())
         order.append(F.col(_TIE).asc())
-    ranged = (
+    ranged = freeze(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .drop(_TIE)
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn(_POS, F.monotonically_increasing_id()),
+        "keys",
     )
     part = F.shiftright(F.col(_POS), _ROW_BITS)
     # Row counts per partition: one small row per partition (the partition count
     # bounds it), computed once here so later readers of the keyed table only
-    # scan the checkpoint and join this tiny local table.
+    # scan the stored rows and join this tiny local table.
     counts = sorted(
         (r[_PART], r[_COUNT])
         for r in ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT)).collect()
@@ -77,7 +80,7 @@ def with_row_key(
     keyed = ranged.join(F.broadcast(offsets), part == F.col(_PART)).withColumn(
         key_name, (F.col(_OFFSET) + local + 1).cast("long")
     )
-    return keyed.select(key_name, *[c for c in df.columns if c != _TIE])
+    return keyed.select(key_name, *columns)
 
 
 def dedupe_keep_first(

@@ -79,11 +79,10 @@ def _dims_for_leads(wh: Warehouse) -> dict[str, DataFrame]:
 
 def _quality(wh: Warehouse) -> DataFrame:
     from starmart.plans.quality import etl_quality_report
-    from starmart.session import checkpoint_dir
+    from starmart.session import freeze
 
-    # 39 rows read by several panels: computed once and checkpointed.
-    checkpoint_dir(wh.spark)
-    return etl_quality_report(wh).checkpoint(eager=True)
+    # 39 rows read by several panels: computed once and stored.
+    return freeze(etl_quality_report(wh), "quality")
 
 
 _BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and
 # partition counts from runtime sizes, broadcasts only sides it measured below
@@ -55,3 +56,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="starmart-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def freeze(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Write `df` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, survives the loss of any executor,
+    and, unlike a row checkpoint, gives readers column pruning and filter
+    pushdown.  Spark's commit protocol keeps exactly one attempt of every task,
+    so values computed while writing (positions, tie-breakers) are fixed.
+    Each call writes a new folder, so a reader of an earlier one is never
+    disturbed.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/starmart-{purpose}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
