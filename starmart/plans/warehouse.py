@@ -137,8 +137,9 @@ def build_warehouse(
 
     The refresh becomes visible to readers only once every table is written
     (see :mod:`starmart.sources.store`).  Keys are ranks of natural keys or of
-    whole rows, so a rerun on the same input writes identical tables.
-    Returns ``(table_name, row_count)`` for the fifteen written tables.
+    whole rows, so a rerun on the same input writes identical tables.  The
+    written tables and the three report views are then registered as views of
+    the session.  Returns ``(table_name, row_count)`` for the fifteen tables.
     """
     wh = Warehouse(read_sources(spark, source_dir, fmt))
     return store_warehouse(spark, wh, warehouse_dir, refresh)
@@ -147,10 +148,12 @@ def build_warehouse(
 def store_warehouse(
     spark: SparkSession, wh: Warehouse, warehouse_dir: str, refresh: str | None = None
 ) -> DataFrame:
-    """Write all fifteen tables of `wh` as one published refresh."""
+    """Write all fifteen tables of `wh` as one published refresh and register them."""
     wh.materialize()
     tables = {name: wh.table(name) for name in WAREHOUSE_TABLES}
-    return write_warehouse(spark, tables, warehouse_dir, refresh)
+    written = write_warehouse(spark, tables, warehouse_dir, refresh)
+    register_warehouse(spark, StoredWarehouse(spark, warehouse_dir))
+    return written
 
 
 def register_warehouse(spark: SparkSession, warehouse: Warehouse | StoredWarehouse) -> list[str]:
