@@ -11,20 +11,26 @@ from starmart.operators.lookups import (
     join_with_match_flag,
     lookup_key,
     orphan_rows,
+    translate_labels,
 )
+from starmart.operators.measures import allocate, group_total, min_support
 from starmart.operators.ranking import label_dimension, top_k
 
 __all__ = [
+    "allocate",
     "attach_label",
     "dedupe_keep_first",
     "duplicate_count",
+    "group_total",
     "join_with_match_flag",
     "label_dimension",
     "lookup_key",
+    "min_support",
     "null_count",
     "orphan_count",
     "orphan_rows",
     "row_count",
     "top_k",
+    "translate_labels",
     "with_row_key",
 ]

@@ -66,3 +66,19 @@ def orphan_rows(
     pk = "__starmart_parent_key"
     keys = parent.select(F.col(parent_key or child_key).alias(pk)).distinct()
     return child.join(keys, F.col(child_key).eqNullSafe(F.col(pk)), "left_anti")
+
+
+def translate_labels(
+    labels: DataFrame, translations: DataFrame, key: str, translated: str, target: str
+) -> DataFrame:
+    """Add `target`: the translation of `key` where one exists, else the label itself.
+
+    When several translations share a key the smallest wins, so the result never
+    depends on row order; a NULL label stays NULL.
+    """
+    t = "__starmart_translated"
+    one = translations.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(translated).alias(t))
+    joined = labels.join(one, key, "left")
+    return joined.withColumn(
+        target, F.when(F.col(key).isNotNull(), F.coalesce(F.col(t), F.col(key)))
+    ).drop(t)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key
 from starmart.functions.labels import UNKNOWN, fill_unknown, normalize_label
 from starmart.operators.keys import dedupe_keep_first, with_row_key
-from starmart.operators.lookups import lookup_key
+from starmart.operators.lookups import lookup_key, translate_labels
 from starmart.operators.ranking import label_dimension
 from starmart.schemas import DATE_COLUMNS
 from starmart.sources.raw import Sources
@@ -91,22 +91,12 @@ def dim_product_category(sources: Sources) -> DataFrame:
     used = sources["products"].select(
         normalize_label("product_category_name").alias("product_category_name")
     ).distinct()
-    translations = (
-        sources["categories"]
-        .select(
-            normalize_label("product_category_name").alias("product_category_name"),
-            F.col("product_category_name_english"),
-        )
-        .where(F.col("product_category_name").isNotNull())
-        .groupBy("product_category_name")
-        .agg(F.min("product_category_name_english").alias("translated"))
+    translations = sources["categories"].select(
+        normalize_label("product_category_name").alias("product_category_name"),
+        F.col("product_category_name_english").alias("english"),
     )
-    members = used.join(translations, "product_category_name", "left").select(
-        "product_category_name",
-        F.when(
-            F.col("product_category_name").isNotNull(),
-            F.coalesce("translated", "product_category_name"),
-        ).alias("product_category_name_english"),
+    members = translate_labels(
+        used, translations, "product_category_name", "english", "product_category_name_english"
     )
     return with_row_key(members, "category_key", ["product_category_name"], unique=True)
 

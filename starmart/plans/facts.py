@@ -10,6 +10,7 @@ from starmart.functions.labels import fill_unknown, normalize_label
 from starmart.functions.numeric import as_money, item_total_value
 from starmart.operators.keys import with_row_key
 from starmart.operators.lookups import join_with_match_flag, lookup_key
+from starmart.operators.measures import allocate
 from starmart.plans.summaries import payment_summary, review_summary
 from starmart.schemas import WAREHOUSE
 from starmart.sources.raw import Sources
@@ -93,10 +94,9 @@ def fact_order_performance(sources: Sources, dims: dict[str, DataFrame]) -> Data
         "freight_value",
         "item_total_value",
         "payment_value_total",
-        F.when(
-            F.col("payment_value_total").isNotNull() & (order_total > 0),
-            F.col("payment_value_total") * F.col("item_total_value") / order_total,
-        ).alias("allocated_payment_value"),
+        allocate("payment_value_total", "item_total_value", order_total).alias(
+            "allocated_payment_value"
+        ),
         "payment_installments_max",
         "payment_method_count",
         "review_score_avg",

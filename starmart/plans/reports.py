@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.labels import UNKNOWN
 from starmart.functions.numeric import round_half_up
 from starmart.operators.lookups import attach_label
+from starmart.operators.measures import min_support
 from starmart.operators.ranking import top_k
 from starmart.plans.views import (
     conversion_rate,
@@ -152,7 +153,9 @@ def sales_years(wh) -> DataFrame:
 
 def sales_states(wh) -> DataFrame:
     """Customer states reached by order lines, ascending, exactly as stored."""
-    keys = wh.table("fact_order_performance").select("customer_key")
+    # Distinct keys first: combined map-side, so the semi-join shuffles one row
+    # per customer instead of one per order line.
+    keys = wh.table("fact_order_performance").select("customer_key").distinct()
     customers = wh.table("dim_customer").join(keys, "customer_key", "left_semi")
     return (
         customers.where(F.col("customer_state").isNotNull())
@@ -278,7 +281,7 @@ def delivery_by_state(wh, min_orders: int = 20) -> DataFrame:
     grouped = _with_state(fact, wh).groupBy("customer_state").agg(
         orders_count(), mean("delivery_delay_days", "avg_delivery_days")
     )
-    return grouped.where(F.col("orders_count") >= min_orders).orderBy(
+    return min_support(grouped, "orders_count", min_orders).orderBy(
         F.col("avg_delivery_days").desc_nulls_last(), F.col("customer_state").asc()
     )
 
@@ -289,7 +292,7 @@ def late_rate_by_state(wh, min_orders: int = 20) -> DataFrame:
     grouped = _with_state(fact, wh).groupBy("customer_state").agg(
         orders_count(), rate("is_late_delivery", "late_rate")
     )
-    return grouped.where(F.col("orders_count") >= min_orders).orderBy(
+    return min_support(grouped, "orders_count", min_orders).orderBy(
         F.col("late_rate").desc_nulls_last(), F.col("customer_state").asc()
     )
 
@@ -312,7 +315,7 @@ def lowest_rated_categories(
     grouped = with_category(fact, wh).groupBy("category").agg(
         orders_count(), mean("review_score_avg", "avg_review_score")
     )
-    kept = grouped.where(F.col("orders_count") >= min_orders)
+    kept = min_support(grouped, "orders_count", min_orders)
     return top_k(kept, k, [F.col("avg_review_score").asc_nulls_last(), F.col("category").asc()])
 
 
@@ -374,7 +377,7 @@ def segment_conversion(
         conversion_rate(),
         mean("declared_monthly_revenue", "avg_declared_monthly_revenue"),
     )
-    kept = grouped.where(F.col("mql_count") >= min_leads)
+    kept = min_support(grouped, "mql_count", min_leads)
     return top_k(
         kept, k, [F.col("conversion_rate_pct").desc_nulls_last(), F.col("business_segment").asc()]
     )

@@ -117,3 +117,27 @@ def test_label_dimension_merges_spellings(spark):
     assert [tuple(r) for r in filled.orderBy("key").collect()] == [
         (1, "boleto"), (2, "unknown"), (3, "voucher")
     ]
+
+
+def test_group_total_and_allocation(spark):
+    from starmart.operators import allocate, group_total
+
+    df = spark.createDataFrame(
+        [("o1", 60.0, 110.0), ("o1", 40.0, 110.0), ("o2", 0.0, 5.0), ("o3", 7.0, None)],
+        "k string, w double, amount double",
+    )
+    got = group_total(df, ["k"], "w", "total").select(
+        "k", "w", allocate("amount", "w", "total").alias("share")
+    )
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("o1", 40.0, 44.0), ("o1", 60.0, 66.0), ("o2", 0.0, None), ("o3", 7.0, None)
+    ]
+
+
+def test_translate_labels_falls_back_and_prefers_the_smallest(spark):
+    from starmart.operators import translate_labels
+
+    labels = spark.createDataFrame([("livros",), ("jogos",), (None,)], "name string")
+    tr = spark.createDataFrame([("livros", "books"), ("livros", "Books"), (None, "x")], "name string, en string")
+    got = sorted((tuple(r) for r in translate_labels(labels, tr, "name", "en", "english").collect()), key=str)
+    assert got == sorted([("livros", "Books"), ("jogos", "jogos"), (None, None)], key=str)
