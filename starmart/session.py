@@ -72,3 +72,21 @@ def freeze(df: DataFrame, purpose: str = "table") -> DataFrame:
     path = f"{checkpoint_dir(spark)}/starmart-{purpose}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def freeze_bucketed(df: DataFrame, key: str, purpose: str = "table") -> DataFrame:
+    """Store `df` bucketed by `key` under the shared checkpoint folder; read it back.
+
+    Used for the static side of a stream-static join: every micro-batch joins
+    its new rows to the whole static table, and with the static table stored
+    in as many buckets as there are shuffle partitions, only the batch's rows
+    are shuffled while the static side is read in place.  The table is
+    registered under a fresh name in the session catalog; its files live in
+    the shared folder.
+    """
+    spark = df.sparkSession
+    name = f"starmart_{purpose.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_dir(spark)}/starmart-{purpose}/{name}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    return spark.table(name)

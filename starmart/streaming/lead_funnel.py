@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from starmart.functions.dates import elapsed_days
 from starmart.functions.labels import fill_unknown, normalize_label
 from starmart.functions.numeric import pct, round_half_up
-from starmart.session import freeze
+from starmart.session import freeze_bucketed
 from starmart.streaming.sink import batch_writer, latest_rows
 
 KEYS = ["origin"]
@@ -41,7 +41,7 @@ def _leads(leads: DataFrame) -> DataFrame:
 
 def funnel_updates(deals: DataFrame, leads: DataFrame) -> DataFrame:
     """The streaming aggregate: conversions and raw sums per origin."""
-    static = freeze(_leads(leads).where(F.col("mql_id").isNotNull()), "stream-static")
+    static = freeze_bucketed(_leads(leads).where(F.col("mql_id").isNotNull()), "mql_id", "stream-static")
     converted = (
         deals.where(F.col("mql_id").isNotNull())
         .dropDuplicates(["mql_id"])

@@ -19,7 +19,7 @@ from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType, St
 from starmart.functions.dates import elapsed_days, year_month
 from starmart.functions.numeric import as_money, item_total_value, round_half_up, round_money
 from starmart.plans.summaries import review_summary
-from starmart.session import freeze
+from starmart.session import freeze_bucketed
 from starmart.streaming.sink import batch_writer, latest_rows
 
 KEYS = ["year", "month"]
@@ -60,7 +60,7 @@ def order_measures(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def monthly_updates(lines: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """The streaming aggregate: raw monthly sums, updated as lines arrive."""
-    static = freeze(order_measures(orders, reviews), "stream-static")
+    static = freeze_bucketed(order_measures(orders, reviews), "order_id", "stream-static")
     rows = (
         lines.where(F.col("order_id").isNotNull())
         .select("order_id", item_total_value("price", "freight_value").alias("item_total_value"))
