@@ -87,8 +87,10 @@ def warehouse_sql(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Objects, columns and keys of the written warehouse."""
-    return A.audit_warehouse(spark, _stored(spark, source_dir)[0])
+    """Objects, columns and keys of the written warehouse; raises if any is unsound."""
+    audit = A.audit_warehouse(spark, _stored(spark, source_dir)[0])
+    A.require_sound_warehouse(audit)
+    return audit
 
 
 # ---------------------------------------------------------------- dimensions and facts

@@ -89,3 +89,10 @@ def test_sql_with_bound_parameters(spark, built):
     with pytest.raises(Exception):
         warehouse_sql(spark, stored, "SELECT * FROM no_such_view").collect()
     assert stored.table("fact_order_performance").where(F.col("order_item_key").isNull()).count() == 0
+
+
+def test_registered_audit_passes_on_a_sound_refresh(spark, data_dir):
+    from starmart import queries
+
+    rows = queries.audit_warehouse(spark, f"{data_dir}/sf0.001").collect()
+    assert len(rows) == 18 and all(r["present"] and r["columns_match"] for r in rows)
