@@ -35,7 +35,7 @@ class Warehouse:
     def dims(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in DIMENSIONS}
 
-    def materialize(self, names: Iterable[str] | None = None, parallelism: int = 4) -> None:
+    def materialize(self, names: Iterable[str] | None = None, parallelism: int = 8) -> None:
         """Build the named tables (default: all fifteen), independent ones at once.
 
         Tables are built in dependency waves (dimensions, the product dimension,

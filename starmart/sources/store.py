@@ -44,7 +44,7 @@ def write_warehouse(
     tables: dict[str, DataFrame],
     location: str,
     refresh: str | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Write every table of one refresh, then publish it with a manifest.
 
