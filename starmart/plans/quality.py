@@ -277,28 +277,44 @@ def source_profile(sources) -> DataFrame:
     return _union(parts)
 
 
-def etl_quality_report(wh) -> DataFrame:
+def source_checks(sources) -> DataFrame:
+    """The checks that read only the sources: rows, relationships, duplicates,
+    missing values and the translation note, as ``(area, check_name, value)``
+    with `value` as text.  They need no warehouse table, so they can run while
+    the dimensions are built.
+    """
+    counts = _union(
+        [
+            source_profile(sources),
+            order_relationships(sources),
+            items_without_order(sources),
+            deals_without_mql(sources),
+            closed_deal_sellers_not_in_marketplace_sellers(sources),
+        ]
+    ).select("area", "check_name", F.col("value").cast("string").alias("value"))
+    return counts.unionByName(source_notes(sources))
+
+
+def etl_quality_report(wh, checked_sources: DataFrame | None = None) -> DataFrame:
     """All 39 checks as ``(area, check_name, value, value_num)``.
 
     `value` is the count as plain digits, or the note text; `value_num` is the
     count as a double and 0 for the note.  Each source is scanned once for its
     own checks; the relationship checks add one pass per pair of tables.
+    `checked_sources` may hold :func:`source_checks` computed earlier.
     """
-    s = wh.sources
-    counts = _union(
-        [
-            source_profile(s),
-            dimension_rows(wh),
-            fact_rows(wh),
-            order_relationships(s),
-            items_without_order(s),
-            deals_without_mql(s),
-            closed_deal_sellers_not_in_marketplace_sellers(s),
-        ]
-    ).select("area", "check_name", F.col("value").cast("string").alias("value"))
-    report = counts.unionByName(source_notes(s))
+    model = _union([dimension_rows(wh), fact_rows(wh)]).select(
+        "area", "check_name", F.col("value").cast("string").alias("value")
+    )
+    checked = checked_sources if checked_sources is not None else source_checks(wh.sources)
+    report = checked.unionByName(model)
     return report.select(
-        "area", "check_name", "value", numeric_value("value").alias("value_num")
+        "area",
+        "check_name",
+        "value",
+        F.when(F.col("area") == "source_notes", F.lit(0.0))
+        .otherwise(numeric_value("value"))
+        .alias("value_num"),
     )
 
 

@@ -21,6 +21,10 @@ from starmart.sources.raw import Sources, read_sources
 from starmart.sources.store import StoredWarehouse, write_warehouse
 
 
+# An intermediate table: the quality checks that read only the sources.
+SOURCE_CHECKS = "quality_source_checks"
+
+
 class Warehouse:
     """Warehouse tables built lazily from one set of sources, each built once."""
 
@@ -43,6 +47,8 @@ class Warehouse:
         which keeps the cluster busy while small dimensions are keyed.
         """
         wanted = set(WAREHOUSE_TABLES if names is None else names)
+        if "etl_quality_report" in wanted:
+            wanted.add(SOURCE_CHECKS)
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for wave in BUILD_WAVES:
                 todo = [n for n in wave if n in wanted and n not in self._tables]
@@ -77,12 +83,19 @@ def _dims_for_leads(wh: Warehouse) -> dict[str, DataFrame]:
     return {n: wh.table(n) for n in names}
 
 
+def _source_checks(wh: Warehouse) -> DataFrame:
+    from starmart.plans.quality import source_checks
+    from starmart.session import freeze
+
+    return freeze(source_checks(wh.sources), "quality-sources")
+
+
 def _quality(wh: Warehouse) -> DataFrame:
     from starmart.plans.quality import etl_quality_report
     from starmart.session import freeze
 
     # 39 rows read by several panels: computed once and stored.
-    return freeze(etl_quality_report(wh), "quality")
+    return freeze(etl_quality_report(wh, wh.table(SOURCE_CHECKS)), "quality")
 
 
 _BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -103,12 +116,13 @@ _BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
     ),
     "fact_lead_conversion": lambda wh: F_.fact_lead_conversion(wh.sources, _dims_for_leads(wh)),
     "etl_quality_report": _quality,
+    SOURCE_CHECKS: _source_checks,
 }
-assert set(_BUILDERS) == set(WAREHOUSE_TABLES) and set(FACTS) <= set(_BUILDERS)
+assert set(_BUILDERS) == set(WAREHOUSE_TABLES) | {SOURCE_CHECKS}
 
 # Tables of one wave depend only on tables of earlier waves.
 BUILD_WAVES = [
-    [n for n in DIMENSIONS if n != "dim_product"],
+    [n for n in DIMENSIONS if n != "dim_product"] + [SOURCE_CHECKS],
     ["dim_product"],
     list(FACTS),
     ["etl_quality_report"],
