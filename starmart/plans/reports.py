@@ -34,7 +34,18 @@ from starmart.plans.views import (
 )
 from starmart.functions.dates import year_month
 
-APPROX_RSD = 0.01  # relative standard deviation of the estimated distinct counts
+# Sketch size of the estimated distinct counts: 2^14 HLL buckets, about 0.8%
+# relative standard error, so a 3% bound holds with a wide margin.
+HLL_LG_K = 14
+
+
+def estimated_distinct(c: str, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-NULL values of `c` (an HLL sketch).
+
+    Each task keeps a compact sketch instead of shuffling the distinct values;
+    sketches also merge, so they could be stored per group and combined later.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
 
 
 # ---------------------------------------------------------------- slicing
@@ -88,17 +99,17 @@ def executive_kpis(wh) -> DataFrame:
     )
 
 
-def executive_kpis_approx(wh, rsd: float = APPROX_RSD) -> DataFrame:
-    """executive_kpis with estimated distinct counts (HyperLogLog++).
+def executive_kpis_approx(wh) -> DataFrame:
+    """executive_kpis with estimated distinct counts of orders, customers and sellers.
 
-    Each estimate keeps a fixed-size sketch per task instead of shuffling the
-    distinct values, which matters when the fact is very large.
+    Exact distinct counts of three columns multiply the rows before the
+    shuffle; sketches keep one small fixed-size state per task instead.
     """
     return wh.table("fact_order_performance").agg(
         revenue("total_revenue"),
-        F.approx_count_distinct("order_id", rsd).alias("orders_count"),
-        F.approx_count_distinct("customer_key", rsd).alias("customers_count"),
-        F.approx_count_distinct("seller_key", rsd).alias("sellers_count"),
+        estimated_distinct("order_id").alias("orders_count"),
+        estimated_distinct("customer_key").alias("customers_count"),
+        estimated_distinct("seller_key").alias("sellers_count"),
         mean("review_score_avg", "avg_review_score"),
         rate("is_late_delivery", "late_delivery_rate_pct"),
     )
@@ -116,11 +127,9 @@ def sales_trend(wh) -> DataFrame:
     return vw_sales_monthly(wh).where(F.col("year_month").isNotNull()).orderBy("year", "month")
 
 
-def sales_monthly_approx(wh, rsd: float = APPROX_RSD) -> DataFrame:
+def sales_monthly_approx(wh) -> DataFrame:
     """Monthly sales figures with an estimated distinct order count per month."""
-    return sales_monthly_rows(
-        wh.table("fact_order_performance"), F.approx_count_distinct("order_id", rsd)
-    )
+    return sales_monthly_rows(wh.table("fact_order_performance"), estimated_distinct("order_id"))
 
 
 def lead_trend(wh) -> DataFrame:
@@ -215,9 +224,9 @@ def orders_by_state(wh, year: int | None = None) -> DataFrame:
     return _orders_by_state(wh, year, F.count_distinct("order_id"))
 
 
-def orders_by_state_approx(wh, year: int | None = None, rsd: float = APPROX_RSD) -> DataFrame:
+def orders_by_state_approx(wh, year: int | None = None) -> DataFrame:
     """orders_by_state with estimated distinct counts."""
-    return _orders_by_state(wh, year, F.approx_count_distinct("order_id", rsd))
+    return _orders_by_state(wh, year, estimated_distinct("order_id"))
 
 
 def payment_mix(wh, year: int | None = None, state: str | None = None) -> DataFrame:
@@ -402,6 +411,7 @@ __all__ = [
     "customer_states",
     "delivery_by_state",
     "delivery_kpis",
+    "estimated_distinct",
     "executive_kpis",
     "executive_kpis_approx",
     "funnel_by_origin",
