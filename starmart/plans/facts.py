@@ -112,7 +112,10 @@ def fact_order_performance(sources: Sources, dims: dict[str, DataFrame]) -> Data
             "approval_delay_hours"
         ),
     )
-    keyed = with_row_key(fact, "order_item_key", fact.columns)
+    # Numbered in purchase-date order first, so stored files are clustered by
+    # date and date-range filters skip row groups.
+    order = ["purchase_date_key"] + [c for c in fact.columns if c != "purchase_date_key"]
+    keyed = with_row_key(fact, "order_item_key", order)
     return _conform(keyed, "fact_order_performance")
 
 

@@ -58,7 +58,9 @@ def order_rows(wh, year: int | None = None, state: str | None = None) -> DataFra
     """
     fact = wh.table("fact_order_performance")
     if year is not None:
-        fact = fact.where(key_year("purchase_date_key") == F.lit(int(year)))
+        # A range on the date key reaches the Parquet scan as a pushed filter.
+        y = int(year) * 10000
+        fact = fact.where(F.col("purchase_date_key").between(y + 101, y + 1231))
     if state is not None:
         customers = wh.table("dim_customer").where(F.col("customer_state") == F.lit(state))
         fact = fact.join(customers.select("customer_key"), "customer_key", "left_semi")

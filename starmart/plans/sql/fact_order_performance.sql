@@ -61,9 +61,10 @@ f AS (
 )
 SELECT
   CAST(ROW_NUMBER() OVER (ORDER BY
-    order_id NULLS LAST, order_item_id NULLS LAST, customer_key NULLS LAST, seller_key NULLS LAST,
+    purchase_date_key NULLS LAST, order_id NULLS LAST, order_item_id NULLS LAST,
+    customer_key NULLS LAST, seller_key NULLS LAST,
     product_key NULLS LAST, category_key NULLS LAST, payment_type_key NULLS LAST,
-    order_status_key NULLS LAST, purchase_date_key NULLS LAST, approved_date_key NULLS LAST,
+    order_status_key NULLS LAST, approved_date_key NULLS LAST,
     delivered_carrier_date_key NULLS LAST, delivered_customer_date_key NULLS LAST,
     estimated_delivery_date_key NULLS LAST, shipping_limit_date_key NULLS LAST, price NULLS LAST,
     freight_value NULLS LAST, item_total_value NULLS LAST, payment_value_total NULLS LAST,

@@ -47,3 +47,12 @@ def test_source_scans_read_only_needed_columns(spark, data_dir):
 
     text = plan_text(duplicated_order_ids(wh.sources))
     assert "ReadSchema: struct<order_id:string>" in text
+
+
+def test_year_filter_is_pushed_to_the_stored_fact(spark, data_dir, tmp_path):
+    from starmart.plans.warehouse import build_warehouse
+    from starmart.sources.store import StoredWarehouse
+
+    build_warehouse(spark, f"{data_dir}/sf0.001", str(tmp_path / "wh"))
+    text = plan_text(R.sales_kpis(StoredWarehouse(spark, str(tmp_path / "wh")), year=2022))
+    assert "PushedFilters: [IsNotNull(purchase_date_key), GreaterThanOrEqual(purchase_date_key,20220101)" in text
