@@ -192,7 +192,7 @@ def dim_sales_team(sources: Sources) -> DataFrame:
 
 
 def build_dimensions(sources: Sources) -> dict[str, DataFrame]:
-    """All twelve dimensions by table name (lazy plans)."""
+    """All twelve dimensions by table name; keyed ones are stored as they are built."""
     categories = dim_product_category(sources)
     return {
         "dim_date": dim_date(sources),

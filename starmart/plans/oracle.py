@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what each warehouse query returns.
+"""Independent DuckDB SQL that states what each warehouse query returns.
 
 The statements live in ``starmart/plans/sql/<name>.sql`` and read the raw
 tables under their stored names (shop_orders, order_items, ...).  They are an
