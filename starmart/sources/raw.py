@@ -14,7 +14,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType
 
 from starmart.schemas import OPTIONAL_SOURCES, REQUIRED_SOURCES, SOURCES
 
@@ -68,8 +68,9 @@ def _open(spark: SparkSession, path: str, fmt: str, options: dict[str, str]) ->
 def bind_columns(df: DataFrame, schema: StructType, source: str = "source") -> DataFrame:
     """Select the declared columns by name and cast them to the declared types.
 
-    Text values in CSV tokens such as 'NA' become NULL; unreadable numbers and
-    timestamps become NULL instead of failing the read.
+    Text columns are kept exactly as stored.  Where text is parsed into a
+    number or timestamp (CSV), tokens such as 'NA' and unreadable values become
+    NULL instead of failing the read.
     """
     present = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
@@ -84,9 +85,9 @@ def bind_columns(df: DataFrame, schema: StructType, source: str = "source") -> D
             continue
         if isinstance(actual.dataType, StringType):
             c = F.when(~c.isin(*CSV_NULL_TOKENS), c)
-            if isinstance(field.dataType, TimestampNTZType):
-                c = F.try_to_timestamp(c).cast(field.dataType)
-            elif not isinstance(field.dataType, StringType):
+            if not isinstance(field.dataType, StringType):
+                # Text parses straight to the declared type; a timestamp without
+                # zone never passes through the session time zone.
                 c = c.try_cast(field.dataType)
         else:
             c = c.try_cast(field.dataType)

@@ -66,3 +66,17 @@ def test_parquet_sources_keep_text_exactly(spark, data_dir):
     assert sources["orders"].schema == SOURCES["orders"][1]
     raw = spark.read.parquet(f"{data_dir}/odd/shop_orders.parquet")
     assert sources["orders"].select("order_status").exceptAll(raw.select("order_status")).count() == 0
+
+
+def test_csv_timestamps_ignore_the_session_zone(spark, tmp_path):
+    write_minimal(tmp_path, skip={"mql"})
+    # 2021-03-14 02:30 does not exist in New York (clocks jump); it must survive unchanged.
+    write_csv(tmp_path, "marketing_leads", ["mql_id", "first_contact_date", "origin"],
+              [["m1", "2021-03-14 02:30:00", "web"]])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = read_sources(spark, str(tmp_path), fmt="csv")["mql"].first()["first_contact_date"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (got.hour, got.minute) == (2, 30)
