@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings the jobs are designed around: adaptive execution re-plans joins and
 # partition counts from runtime sizes, broadcasts only sides it measured below
 # the threshold, and splits skewed join partitions (one seller holds about a
-# tenth of all order lines).
+# tenth of all order lines).  Streaming state (every order and month seen)
+# lives in RocksDB on local disk with changes saved to the checkpoint, so it can
+# grow beyond executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
