@@ -100,9 +100,12 @@ def read_sources(
     location: str,
     fmt: str = "parquet",
     options: dict[str, dict[str, str]] | None = None,
+    paths: dict[str, str] | None = None,
 ) -> Sources:
     """Read all ten sources from `location`.
 
+    Each source is read from ``<location>/<table>.<fmt>`` unless `paths` names
+    another path for its short name (a folder of files, a glob, another store).
     Fails with one :class:`MissingSourcesError` naming every missing required
     source.  An absent category translation source reads as an empty table of
     its two declared columns.  `options` gives per-source reader options, for
@@ -110,12 +113,14 @@ def read_sources(
     breaks (such files cannot be split, so it is not the default).
     """
     options = options or {}
+    paths = paths or {}
     raw: dict[str, DataFrame] = {}
     missing: list[str] = []
     present: dict[str, bool] = {}
     for name, (table, _) in SOURCES.items():
         try:
-            raw[name] = _open(spark, _path(location, table, fmt), fmt, options.get(name, {}))
+            path = paths.get(name) or _path(location, table, fmt)
+            raw[name] = _open(spark, path, fmt, options.get(name, {}))
             present[name] = True
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):

@@ -80,3 +80,14 @@ def test_csv_timestamps_ignore_the_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert (got.hour, got.minute) == (2, 30)
+
+
+def test_paths_override_the_default_layout(spark, tmp_path):
+    write_minimal(tmp_path, skip={"sellers"})
+    other = tmp_path / "elsewhere"
+    other.mkdir()
+    write_csv(other, "sellers_export", ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"],
+              [["s1", "1000", "x", "SP"]])
+    sources = read_sources(spark, str(tmp_path), fmt="csv",
+                           paths={"sellers": str(other / "sellers_export.csv")})
+    assert [tuple(r) for r in sources["sellers"].collect()] == [("s1", 1000, "x", "SP")]
