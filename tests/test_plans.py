@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import queries as q
+from starmart.operators import dedupe_keep_first
 from starmart.plans import reports as R
 from starmart.plans.warehouse import open_warehouse
 
@@ -56,3 +57,19 @@ def test_year_filter_is_pushed_to_the_stored_fact(spark, data_dir, tmp_path):
     build_warehouse(spark, f"{data_dir}/sf0.001", str(tmp_path / "wh"))
     text = plan_text(R.sales_kpis(StoredWarehouse(spark, str(tmp_path / "wh")), year=2022))
     assert "PushedFilters: [IsNotNull(purchase_date_key), GreaterThanOrEqual(purchase_date_key,20220101)" in text
+
+
+def test_dedupe_combines_rows_before_the_shuffle(spark):
+    # One key holds a third of the rows; the survivor must be picked by a
+    # partial aggregate on each input partition, so that key reaches the
+    # shuffle as one row per partition instead of all of its rows.
+    rows = [("hot" if i % 3 == 0 else f"k{i}", i, f"t{i % 5}") for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, n int, t string").repartition(4)
+    picked = dedupe_keep_first(df, ["k"])
+    text = plan_text(picked)
+    assert "partial_min(" in text
+    # The plan prints children below their parent: the partial aggregate sits
+    # under the hash exchange on the key, so it runs before the shuffle.
+    assert text.index("partial_min(") > text.index("Exchange hashpartitioning(k")
+    assert picked.filter("k = 'hot'").collect()[0]["n"] == 0
+    assert picked.count() == 201
