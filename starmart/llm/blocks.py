@@ -4,11 +4,13 @@ A table of word statistics can outgrow any one machine, so it is never
 broadcast.  Documents are dealt by a hash of their id into blocks of about
 `BLOCK_BYTES` of text, and each block gets only the statistics of the words it
 uses.  That moves a row per distinct word and block, not a row per word of text.
+The documents themselves travel in compressed packs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,34 +20,64 @@ from pyspark.sql import functions as F
 from starmart.llm.words import lower_words, text_bytes
 
 BLOCK_BYTES = 16_000_000
+_HELD_BYTES = 32_000_000  # what a task gathers before it packs
 
 
 def in_blocks(docs: DataFrame, *columns) -> DataFrame:
-    """(doc_id, text, ...) with a `block`; NULL texts as empty, other columns as given."""
+    """(block, pack): documents with doc_id, text and other columns as given; see `unpack`."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // BLOCK_BYTES + 1
-    return docs.select(
-        "doc_id",
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"),
-        *columns,
-    )
+    rows = docs.select(
+        F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"), "doc_id", "text", *columns)
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[pa.RecordBatch]] = defaultdict(list)
+        size = 0
 
-def block_words(blocked: DataFrame, counted: str = "true", kind: str = "0", kinds: int = 1) -> DataFrame:
-    """Per block and word: uses by kind of document, and documents, where `counted` holds.
+        def packs() -> Iterator[pa.RecordBatch]:
+            for block, parts in held.items():
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_table(pa.Table.from_batches(parts).combine_chunks())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                    names=["block", "pack"])
 
-    `kind` is an SQL expression from 0 to `kinds` - 1.  Returns (block, word binary,
-    uses array<long>, documents long).  A word that only other documents of the
-    block use has zeros, so every word of a block is listed.
+        for batch in batches:
+            blocks = batch["block"].to_numpy()
+            order = np.argsort(blocks, kind="stable")
+            for part in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1) if len(order) else []:
+                held[int(blocks[part[0]])].append(batch.take(pa.array(part)).drop_columns(["block"]))
+            size += batch.nbytes
+            if size > _HELD_BYTES:
+                yield from packs()
+                held.clear()
+                size = 0
+        yield from packs()
+
+    return rows.mapInArrow(pack, "block int, pack binary")
+
+
+def unpack(group: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The documents in the packs of a block."""
+    for pack in group["pack"]:
+        yield from pa.ipc.open_stream(pack.as_buffer())
+
+
+def block_words(blocked: DataFrame, kinds: int = 1) -> DataFrame:
+    """Per block and word: uses by kind of document, and documents that use it.
+
+    `blocked` may have a column `kind` from 0 to `kinds` - 1, or NULL for documents
+    not to be counted.  Returns (block, word binary, uses array<long>, documents long).  A word that only
+    other documents of the block use has zeros, so every word of a block is listed.
     """
-    rows = blocked.select("block", "text", F.expr(f"CASE WHEN {counted} THEN {kind} END").cast("int").alias("kind"))
 
     def count(group: pa.Table) -> pa.Table:
         uses: list[Counter] = [Counter() for _ in range(kinds)]
         documents: Counter = Counter()
-        for batch in group.to_batches():
-            for text, at in zip(text_bytes(batch["text"]), batch["kind"].to_pylist(), strict=True):
+        for batch in unpack(group):
+            kind = batch["kind"].to_pylist() if "kind" in batch.schema.names else [0] * batch.num_rows
+            for text, at in zip(text_bytes(batch["text"]), kind, strict=True):
                 words = lower_words(text)
                 if at is None:
                     documents.update(dict.fromkeys(words, 0))
@@ -61,5 +93,5 @@ def block_words(blocked: DataFrame, counted: str = "true", kind: str = "0", kind
             "documents": pa.array(list(documents.values()), pa.int64()),
         })
 
-    return rows.groupBy("block").applyInArrow(
+    return blocked.groupBy("block").applyInArrow(
         count, "block int, word binary, uses array<long>, documents long")

@@ -30,7 +30,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.blocks import block_words, in_blocks
+from starmart.llm.blocks import block_words, in_blocks, unpack
 from starmart.llm.words import lower_words, mix, text_bytes
 from starmart.session import freeze
 
@@ -266,13 +266,12 @@ def score_documents(
     untrained vocabulary.  Other columns of `docs` are ignored.
     """
     number, kinds = _kinds(docs.filter(trained_on), kind, most_kinds)
-    blocked = in_blocks(docs, F.expr(trained_on).alias("training"), F.expr(number).alias("kind"))
-    listed = freeze(block_words(blocked, "training", "kind", kinds), "lattice-words")
+    blocked = in_blocks(docs, F.expr(f"CASE WHEN {trained_on} THEN {number} END").cast("int").alias("kind"))
     by_kind = F.array(*[F.sum(F.col("uses")[k]) for k in range(kinds)])
     words = freeze(
-        listed.groupBy("word").agg(by_kind.alias("by_kind"))
+        block_words(blocked, kinds).groupBy("word").agg(by_kind.alias("by_kind"), F.collect_list("block").alias("blocks"))
         .withColumn("uses", F.aggregate("by_kind", F.lit(0).cast("long"), lambda a, x: a + x)),
-        "lattice-counts")
+        "lattice-words")
     found = docs.filter(trained_on).groupBy(F.expr(number).cast("int").alias("kind")).count().collect()
     kind_ends = [sum(row["count"] for row in found if row["kind"] == k) for k in range(kinds)]
 
@@ -299,15 +298,13 @@ def score_documents(
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             log_q = lattice.word_scores(batch["word"].to_pylist()) + math.log1p(-end_share)
-            uses = batch["uses"].to_numpy()
-            log_p = log_shares(uses, batch["by_kind"].flatten().to_numpy().reshape(len(uses), kinds), log_q)
-            offsets = np.arange(0, log_p.size + 1, kinds + 1, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch["word"], batch["uses"], pa.ListArray.from_arrays(offsets, pa.array(log_p.ravel()))],
-                names=["word", "uses", "log_p"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(log_q)], names=[*batch.schema.names, "log_q"])
 
-    scored = words.mapInArrow(weigh, "word binary, uses long, log_p array<double>")
-    statistics = listed.select("block", "word").join(scored, "word")
+    statistics = (
+        words.select("blocks", "word", "by_kind")
+        .mapInArrow(weigh, "blocks array<int>, word binary, by_kind array<long>, log_q double")
+        .select(F.explode("blocks").alias("block"), "word", "by_kind", "log_q")
+    )
     base_total = math.log10(tokens + distinct + 1)
     end_base = math.log10(ends[0] + 1) - base_total
     end_log_p = log_shares(np.array([ends[0]]), np.array([kind_ends]), np.array([math.log(end_share)]))[0]
@@ -315,11 +312,13 @@ def score_documents(
 
     def score(group: pa.Table, known: pa.Table) -> pa.Table:
         place = {word: i for i, word in enumerate(known["word"].to_pylist())}
-        uses = known["uses"].to_numpy()
+        by_kind = known["by_kind"].combine_chunks().flatten().to_numpy().reshape(len(place), kinds)
+        uses = by_kind.sum(axis=1)
         base = np.log10(uses + 1.0) - base_total
-        log_p = known["log_p"].combine_chunks().flatten().to_numpy().reshape(len(uses), kinds + 1)
-        rows = []
-        for batch in group.to_batches():
+        log_p = log_shares(uses, by_kind, known["log_q"].to_numpy())
+        rows, doc_ids = [], []
+        for batch in unpack(group):
+            doc_ids.append(batch["doc_id"])
             for text in text_bytes(batch["text"]):
                 at = np.array([place[word] for word in lower_words(text)], np.int64)
                 paths = log_p[at].sum(axis=0) + end_log_p + log_prior
@@ -331,7 +330,7 @@ def score_documents(
                 ))
         n_tokens, n_known, base_score, scores = zip(*rows, strict=True) if rows else ((), (), (), ())
         return pa.table({
-            "doc_id": group["doc_id"],
+            "doc_id": pa.chunked_array(doc_ids),
             "n_tokens": pa.array(n_tokens, pa.int64()),
             "n_known": pa.array(n_known, pa.int64()),
             "train_tokens": pa.array([tokens] * len(rows), pa.int64()),
@@ -341,7 +340,7 @@ def score_documents(
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
-        blocked.select("block", "doc_id", "text").groupBy("block")
+        blocked.groupBy("block")
         .cogroup(statistics.groupBy("block"))
         .applyInArrow(
             score,
