@@ -89,39 +89,32 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-9
             return rated.select("source", "size", "n", "goal", rate.alias("rate"))
 
 
-def whole_copies(rates: DataFrame, targets: DataFrame, most: int, corrections: int = 4) -> DataFrame:
+def whole_copies(rates: DataFrame, most: int) -> DataFrame:
     """(source, size, n, whole, extra): each document is taken `whole` times, `extra` of them once more.
 
-    Extra copies are dealt evenly from the longest documents to the shortest,
-    which leaves a source at most one document off its target.  Then the document
-    whose length comes closest to what is missing is added or removed, a few times over.
+    Extra copies are dealt from the longest documents to the shortest, each time
+    as many as bring the words taken so far closest to the words due so far.
+    A source has one entry per length of document, however many documents it has.
     """
     rate = F.least(F.round("rate", 9), F.lit(float(most)))
     whole = F.floor(rate)
-    upto = Window.partitionBy("source").orderBy(F.desc("size"))
-    due = F.sum((rate - whole) * F.col("n")).over(upto)
-    table = rates.select("source", "size", "n", whole.alias("whole"), F.floor(F.round(due, 6) + 0.5).alias("due"))
-    table = freeze(table.withColumn("extra", F.col("due") - F.coalesce(F.lag("due").over(upto), F.lit(0))).drop("due"), "mixing-copies")
-    goals = targets.select(F.col("source").alias("s"), "target")
-    for _ in range(corrections):
-        missing = (
-            table.groupBy("source").agg(F.sum(F.col("size") * (F.col("n") * F.col("whole") + F.col("extra"))).alias("taken"))
-            .join(goals, F.col("source").eqNullSafe(F.col("s")))
-            .select("s", (F.col("target") - F.col("taken")).alias("missing"))
-        )
-        step = F.when(F.col("missing") > 0, 1).otherwise(-1)
-        room = F.when(step > 0, (F.col("extra") < F.col("n")) & (F.col("whole") < most)).otherwise(F.col("extra") > 0)
-        off = F.abs(F.abs("missing") - F.col("size"))
-        best = (
-            table.join(missing, F.col("source").eqNullSafe(F.col("s"))).filter(room & (off < F.abs("missing")))
-            .groupBy("s").agg(F.min(F.struct(off.alias("off"), "size", step.alias("step"))).alias("best"))
-            .select("s", F.col("best.size").alias("changed"), "best.step")
-        )
-        table = freeze(
-            table.join(best, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("changed")), "left")
-            .select("source", "size", "n", "whole", (F.col("extra") + F.coalesce("step", F.lit(0))).alias("extra")),
-            "mixing-copies")
-    return table
+    lengths = F.sort_array(F.collect_list(F.struct(
+        "size", "n", whole.alias("whole"), (rate - whole).alias("part"))), asc=False)
+
+    def deal(done: Column, length: Column) -> Column:
+        due = done["due"] + length["part"] * length["n"] * length["size"]
+        room = F.when(length["whole"] < most, length["n"]).otherwise(0)
+        nearest = F.when(length["size"] > 0, F.round(due / F.greatest(length["size"], F.lit(1)))).otherwise(0.0)
+        extra = F.greatest(F.lit(0), F.least(room, nearest)).cast("long")
+        return F.struct((due - extra * length["size"]).alias("due"), F.array_append(done["extras"], extra).alias("extras"))
+
+    start = F.struct(F.lit(0.0).alias("due"), F.array().cast("array<bigint>").alias("extras"))
+    dealt = rates.groupBy("source").agg(lengths.alias("lengths")).select(
+        "source", "lengths", F.aggregate("lengths", start, deal)["extras"].alias("extras"))
+    return freeze(
+        dealt.select("source", F.explode(F.arrays_zip("lengths", "extras")).alias("dealt"))
+        .select("source", "dealt.lengths.size", "dealt.lengths.n", "dealt.lengths.whole", F.col("dealt.extras").alias("extra")),
+        "mixing-copies")
 
 
 def mix_sources(
@@ -141,7 +134,7 @@ def mix_sources(
     rows = freeze(docs.select(key.alias("key"), "source", size.alias("size")), "mixing-rows")
     sizes = freeze(rows.groupBy("source", "size").agg(F.count("*").alias("n")), "mixing-sizes")
     targets = freeze(source_targets(sizes, weights, share, most), "mixing-targets")
-    copies = whole_copies(balanced_rates(sizes, targets), targets, most)
+    copies = whole_copies(balanced_rates(sizes, targets), most)
 
     # Number the documents of one source and length without bringing them
     # all together: first count them by part of the hash, then number each part.

@@ -117,7 +117,8 @@ class RangeCoder:
 
 
 _BEFORE_SPACE = re.compile(r"[\s\x1c-\x1f] ")
-_KEPT = 600_000
+_KEPT = 400_000
+_TEXTS_AT_ONCE = 300
 
 
 class ByteTokenizer:
@@ -202,9 +203,15 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
                 "counts": pa.array([counts.tolist()], pa.list_(pa.int64())),
             })
 
+        def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+            """A few texts at a time, since their words take far more room than they do."""
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(at, _TEXTS_AT_ONCE)
+                texts = [text or "" for text in part["text"].to_pylist()]
+                yield from zip(part["doc_id"].to_pylist(), encode(texts), strict=True)
+
         for batch in batches:
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(texts), strict=True):
+            for doc_id, ids in encoded(batch):
                 held.append((doc_id, ids + end))
                 size += len(ids) // 4 + 1
                 if size >= BLOCK_IDS:
