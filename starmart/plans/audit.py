@@ -26,10 +26,11 @@ def audit_warehouse(spark: SparkSession, warehouse: StoredWarehouse) -> DataFram
     """One row per expected table and view: present, columns_match, key_nulls, key_duplicates.
 
     Key checks read only the key columns of each table and run as one
-    aggregate per table; absent objects and views get NULL key counts.
+    aggregate per table; absent objects and views get NULL key counts.  A view
+    is present if the tables it reads are.  Nothing is registered in the session, and
+    the audit runs once: the result holds its 18 rows.
     """
     from starmart.plans.views import VIEW_BUILDERS
-    from starmart.plans.warehouse import register_warehouse
 
     parts: list[DataFrame] = []
 
@@ -61,17 +62,14 @@ def audit_warehouse(spark: SparkSession, warehouse: StoredWarehouse) -> DataFram
                 F.col("key_duplicates").cast("long"),
             )
         )
-    registered = set()
-    try:
-        registered = set(register_warehouse(spark, warehouse))
-    except WarehouseNotFoundError:
-        pass
     for name, schema in VIEWS.items():
-        if name not in registered or name not in VIEW_BUILDERS:
+        try:
+            view = VIEW_BUILDERS[name](warehouse)
+        except WarehouseNotFoundError:
             parts.append(literal(name, "view", False, None))
             continue
-        parts.append(literal(name, "view", True, _same_columns(spark.table(name).schema, schema)))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(literal(name, "view", True, _same_columns(view.schema, schema)))
+    return spark.createDataFrame(reduce(DataFrame.unionByName, parts).collect(), AUDIT)
 
 
 def require_sound_warehouse(audit: DataFrame) -> None:

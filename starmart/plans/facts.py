@@ -33,26 +33,29 @@ def fact_order_performance(sources: Sources, dims: dict[str, DataFrame]) -> Data
     orders = sources["orders"].where(F.col("order_id").isNotNull())
     items = sources["order_items"].where(F.col("order_id").isNotNull())
 
+    items = items.withColumn("item_total_value", item_total_value("price", "freight_value"))
+
+    # Order totals are taken before any lookup, so no lookup is done twice.
+    copies = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("__order_rows"))
+    # Sum of line values per order over the order's lines; times the number of
+    # order rows it equals the sum over the order's fact rows.
+    item_sums = items.groupBy("order_id").agg(
+        F.sum(as_money("item_total_value")).alias("__items_total")
+    )
+
     orders = orders.withColumn("__status", normalize_label("order_status"))
     orders = lookup_key(orders, dims["dim_customer"], [("customer_id", "customer_id")], "customer_key")
     orders = lookup_key(
         orders, dims["dim_order_status"], [("__status", "order_status")], "order_status_key",
         null_safe=True,
     )
-    copies = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("__order_rows"))
 
-    items = items.withColumn("item_total_value", item_total_value("price", "freight_value"))
     # One lookup brings both the product key and the product's category key.
     products = dims["dim_product"].select(
         F.col("product_id").alias("__pid"), "product_key", "category_key"
     )
     items = items.join(products, F.col("product_id") == F.col("__pid"), "left").drop("__pid")
     items = lookup_key(items, dims["dim_seller"], [("seller_id", "seller_id")], "seller_key")
-    # Sum of line values per order over the order's lines; times the number of
-    # order rows it equals the sum over the order's fact rows.
-    item_sums = items.groupBy("order_id").agg(
-        F.sum(as_money("item_total_value")).alias("__items_total")
-    )
 
     payments = payment_summary(sources["payments"]).select(
         "order_id",
@@ -143,6 +146,8 @@ def fact_lead_conversion(sources: Sources, dims: dict[str, DataFrame]) -> DataFr
         "declared_product_catalog_size",
         "declared_monthly_revenue",
     )
+    # Sellers are looked up on the few won deals, not on every lead.
+    deals = lookup_key(deals, dims["dim_seller"], [("deal_seller_id", "seller_id")], "seller_key")
     f = join_with_match_flag(leads, deals, "mql_id", "is_converted")
     f = f.select(
         "*",
@@ -153,7 +158,6 @@ def fact_lead_conversion(sources: Sources, dims: dict[str, DataFrame]) -> DataFr
         fill_unknown("sdr_id").alias("__sdr"),
         fill_unknown("sr_id").alias("__sr"),
     )
-    f = lookup_key(f, dims["dim_seller"], [("deal_seller_id", "seller_id")], "seller_key")
     f = lookup_key(f, dims["dim_lead_origin"], [("__origin", "origin")], "origin_key")
     f = lookup_key(
         f, dims["dim_business_segment"], [("__segment", "business_segment")], "business_segment_key"

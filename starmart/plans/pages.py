@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starmart.plans import quality as Q
 from starmart.plans import reports as R
-from starmart.plans.views import vw_category_performance, vw_lead_funnel
 
 
 def executive_overview_page(wh) -> dict[str, DataFrame]:
@@ -28,18 +27,12 @@ def executive_overview_page(wh) -> dict[str, DataFrame]:
 
 
 def sales_performance_page(wh, year: int | None = None, state: str | None = None) -> dict[str, DataFrame]:
-    """Filter values, headline, top categories and sellers, orders by state, payment mix.
-
-    Without filters the category panel is the category view itself.
-    """
-    categories = (
-        vw_category_performance(wh) if year is None and state is None else R.top_categories(wh, year, state)
-    )
+    """Filter values, headline, top categories and sellers, orders by state, payment mix."""
     return {
         "sales_years": R.sales_years(wh),
         "sales_states": R.sales_states(wh),
         "sales_kpis": R.sales_kpis(wh, year, state),
-        "top_categories": categories,
+        "top_categories": R.top_categories(wh, year, state),
         "top_sellers": R.top_sellers(wh, year, state),
         "orders_by_state": R.orders_by_state(wh, year),
         "payment_mix": R.payment_mix(wh, year, state),
@@ -61,12 +54,11 @@ def delivery_satisfaction_page(wh, state: str | None = None) -> dict[str, DataFr
 
 def marketing_funnel_page(wh, origin: str | None = None) -> dict[str, DataFrame]:
     """Origins, headline, leads and funnel by origin, segment conversion, top representatives."""
-    funnel = vw_lead_funnel(wh) if origin is None else R.funnel_by_origin(wh, origin)
     return {
         "lead_origins": R.lead_origins(wh),
         "funnel_kpis": R.funnel_kpis(wh, origin),
         "leads_by_origin": R.leads_by_origin(wh, origin),
-        "funnel_by_origin": funnel,
+        "funnel_by_origin": R.funnel_by_origin(wh, origin),
         "segment_conversion": R.segment_conversion(wh, origin),
         "top_sales_reps": R.top_sales_reps(wh, origin),
     }

@@ -212,9 +212,8 @@ def top_sellers(wh, year: int | None = None, state: str | None = None, k: int =
 
 
 def _orders_by_state(wh, year: int | None, distinct_orders) -> DataFrame:
-    # One row per (customer, order) before the customer join keeps it small.
-    pairs = order_rows(wh, year).select("customer_key", "order_id").distinct()
-    grouped = _with_state(pairs, wh).groupBy("customer_state").agg(
+    lines = order_rows(wh, year).select("customer_key", "order_id")
+    grouped = _with_state(lines, wh).groupBy("customer_state").agg(
         distinct_orders.alias("orders_count")
     )
     return grouped.orderBy(F.col("orders_count").desc(), F.col("customer_state").asc())

@@ -132,10 +132,15 @@ BUILD_WAVES = [
 _OPEN: dict[tuple[str, str, str], Warehouse] = {}
 
 
-def open_warehouse(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Warehouse:
-    """The session's warehouse over the sources in `source_dir`, built on first use."""
+def open_warehouse(
+    spark: SparkSession, source_dir: str, fmt: str = "parquet", refresh: bool = False
+) -> Warehouse:
+    """The session's warehouse over the sources in `source_dir`, built on first use.
+
+    It is kept for the session; `refresh` reads the sources again.
+    """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), fmt)
-    if key not in _OPEN:
+    if refresh or key not in _OPEN:
         _OPEN[key] = Warehouse(read_sources(spark, source_dir, fmt))
     return _OPEN[key]
 
@@ -146,16 +151,20 @@ def build_warehouse(
     warehouse_dir: str,
     fmt: str = "parquet",
     refresh: str | None = None,
+    options: dict[str, dict[str, str]] | None = None,
+    paths: dict[str, str] | None = None,
 ) -> DataFrame:
     """Full refresh: read the ten sources, build and write all fifteen tables.
 
+    `options` and `paths` are those of :func:`starmart.sources.raw.read_sources`.
+
     The refresh becomes visible to readers only once every table is written
     (see :mod:`starmart.sources.store`).  Keys are ranks of natural keys or of
     whole rows, so a rerun on the same input writes identical tables.  The
     written tables and the three report views are then registered as views of
     the session.  Returns ``(table_name, row_count)`` for the fifteen tables.
     """
-    wh = Warehouse(read_sources(spark, source_dir, fmt))
+    wh = Warehouse(read_sources(spark, source_dir, fmt, options, paths))
     return store_warehouse(spark, wh, warehouse_dir, refresh)
 
 

@@ -10,7 +10,6 @@ streams) use folders under the session's checkpoint folder.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +43,17 @@ def _work_dir(spark: SparkSession, purpose: str, source_dir: str) -> str:
 _STORED: dict[tuple[str, str], tuple[StoredWarehouse, DataFrame]] = {}
 
 
-def _stored(spark: SparkSession, source_dir: str) -> tuple[StoredWarehouse, DataFrame]:
-    """The warehouse written for this session and source folder (written once).
+def _stored(
+    spark: SparkSession, source_dir: str, refresh: bool = False
+) -> tuple[StoredWarehouse, DataFrame]:
+    """The warehouse last written by this session for a source folder.
 
-    It stores the session's tables, so a refresh after other reports reuses
-    the dimensions and facts they already built.
+    `refresh` reads the sources anew and writes another; so do all later reports then.
     """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if key not in _STORED:
+    if refresh or key not in _STORED:
         location = _work_dir(spark, "warehouse", source_dir)
-        written = store_warehouse(spark, _wh(spark, source_dir), location)
+        written = store_warehouse(spark, open_warehouse(spark, source_dir, refresh=refresh), location)
         _STORED[key] = (StoredWarehouse(spark, location), written)
     return _STORED[key]
 
@@ -67,8 +67,8 @@ def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full refresh into a warehouse folder; one row per written table."""
-    return _stored(spark, source_dir)[1]
+    """Full refresh into a warehouse folder, anew on every call; one row per written table."""
+    return _stored(spark, source_dir, refresh=True)[1]
 
 
 def load_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -398,24 +398,25 @@ def data_quality_page(spark, source_dir):
 
 
 def _stream_source(spark, source_dir: str, name: str) -> DataFrame:
-    """A file stream over the stored table `name` of `source_dir`."""
+    """A file stream over the stored table `name`, be it one file or a folder of files."""
     from starmart.schemas import SOURCES
 
     table, schema = SOURCES[name]
-    stored = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet").schema
-    stream = (
-        spark.readStream.schema(stored)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
-    )
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    stored = spark.read.parquet(path).schema
+    # As a pattern the path may also name a single file.
+    pattern = f"{source_dir.rstrip('/')}/{{{table}.parquet}}"
+    stream = spark.readStream.schema(stored).option("maxFilesPerTrigger", 8).parquet(pattern)
     return raw_sources.bind_columns(stream, schema, name)
 
 
 def monthly_sales_stream(spark, source_dir):
-    """Run the monthly sales stream over the stored order lines and return the figures."""
+    """Bring the monthly sales up to date with the stored order lines and return them.
+
+    Progress is kept per source folder, so a stopped run is taken up again.
+    """
     sources = _sources(spark, source_dir)
-    run = f"{_work_dir(spark, 'monthly_sales_stream', source_dir)}/{uuid.uuid4().hex}"
+    run = _work_dir(spark, "monthly_sales_stream", source_dir)
     query = MS.start_monthly_sales_stream(
         _stream_source(spark, source_dir, "order_items"),
         sources["orders"],
@@ -428,9 +429,9 @@ def monthly_sales_stream(spark, source_dir):
 
 
 def lead_funnel_stream(spark, source_dir):
-    """Run the lead funnel stream over the stored won deals and return the funnel."""
+    """Bring the lead funnel up to date with the stored won deals and return it."""
     sources = _sources(spark, source_dir)
-    run = f"{_work_dir(spark, 'lead_funnel_stream', source_dir)}/{uuid.uuid4().hex}"
+    run = _work_dir(spark, "lead_funnel_stream", source_dir)
     query = LF.start_lead_funnel_stream(
         _stream_source(spark, source_dir, "closed_deals"),
         sources["mql"],
@@ -442,6 +443,6 @@ def lead_funnel_stream(spark, source_dir):
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "hashlib", "uuid", "DataFrame", "SparkSession", "F", "A", "P", "Q", "R", "S",
+    "annotations", "hashlib", "DataFrame", "SparkSession", "F", "A", "P", "Q", "R", "S",
     "V", "LF", "MS", "open_warehouse", "checkpoint_dir", "raw_sources", "StoredWarehouse",
 }]

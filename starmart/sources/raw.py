@@ -108,9 +108,9 @@ def read_sources(
     another path for its short name (a folder of files, a glob, another store).
     Fails with one :class:`MissingSourcesError` naming every missing required
     source.  An absent category translation source reads as an empty table of
-    its two declared columns.  `options` gives per-source reader options, for
-    example ``{"reviews": {"multiLine": "true"}}`` for CSV with quoted line
-    breaks (such files cannot be split, so it is not the default).
+    its two declared columns.  `options` gives per-source reader options.  Reviews hold
+    free text, so their CSV may have quoted line breaks; such a file cannot be
+    split.  ``{"reviews": {"multiLine": "false"}}`` splits files known to have none.
     """
     options = options or {}
     paths = paths or {}
@@ -120,7 +120,8 @@ def read_sources(
     for name, (table, _) in SOURCES.items():
         try:
             path = paths.get(name) or _path(location, table, fmt)
-            raw[name] = _open(spark, path, fmt, options.get(name, {}))
+            free_text = {"multiLine": "true"} if fmt == "csv" and name == "reviews" else {}
+            raw[name] = _open(spark, path, fmt, {**free_text, **options.get(name, {})})
             present[name] = True
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):

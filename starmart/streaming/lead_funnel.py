@@ -3,8 +3,8 @@
 Leads are static: their count per origin is fixed, unconverted leads
 included.  Won deals stream in, in any order and any split into batches; each
 is joined to its lead rows, so a deal that arrives any time after the first
-contact still converts its lead, and deals without a lead never count.  A
-deal re-delivered under the same lead id is counted once.
+contact still converts its lead, and deals without a lead never count.  As in
+the batch fact, every deal of a lead counts; no lead id is kept in the state.
 """
 
 from __future__ import annotations
@@ -44,7 +44,6 @@ def funnel_updates(deals: DataFrame, leads: DataFrame) -> DataFrame:
     static = freeze_bucketed(_leads(leads).where(F.col("mql_id").isNotNull()), "mql_id", "stream-static")
     converted = (
         deals.where(F.col("mql_id").isNotNull())
-        .dropDuplicates(["mql_id"])
         .select("mql_id", "won_date", "declared_monthly_revenue")
         .join(static, "mql_id", "inner")
         .withColumn("delay", elapsed_days("first_contact_date", "won_date"))
@@ -69,7 +68,7 @@ def start_lead_funnel_stream(
     writer = (
         funnel_updates(deals, leads)
         .writeStream.outputMode("update")
-        .foreachBatch(batch_writer(sink_path))
+        .foreachBatch(batch_writer(sink_path, KEYS, STATE))
         .option("checkpointLocation", checkpoint_path)
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()

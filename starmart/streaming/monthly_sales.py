@@ -104,7 +104,7 @@ def start_monthly_sales_stream(
     updates = monthly_updates(lines, orders, reviews)
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(sink_path))
+        .foreachBatch(batch_writer(sink_path, KEYS, STATE))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -14,27 +14,56 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
+SNAPSHOT = "snapshot_id"
+SNAPSHOT_EVERY = 50  # batches
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that writes each batch's updated groups."""
+def batch_writer(path: str, keys: Sequence[str], schema: StructType) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that writes each batch's updated groups.
+
+    Now and then it also stores the newest row of every group, so that readers
+    need not go through all batches ever written.
+    """
+    root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{path.rstrip('/')}/{BATCH}={batch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            newest = latest_rows(batch.sparkSession, path, keys, schema, before=batch_id)
+            newest.write.mode("overwrite").parquet(f"{root}/{SNAPSHOT}={batch_id}")
 
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
-    """The newest published row of every group; empty before the first batch."""
+def _stored(spark: SparkSession, path: str, part: str, schema: StructType) -> DataFrame:
+    """All batches or all snapshots with their number; empty before the first."""
+    numbered = StructType([*schema.fields, StructField(part, LongType())])
     try:
-        updates = spark.read.schema(schema).option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH}=*")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(numbered).option("basePath", path).parquet(f"{path.rstrip('/')}/{part}=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], numbered)
+
+
+def latest_rows(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, before: int | None = None
+) -> DataFrame:
+    """The newest published row of every group; empty before the first batch.
+
+    Reads the newest snapshot (numbered under `before`, if given) and the batches after it.
+    """
+    snapshots = _stored(spark, path, SNAPSHOT, schema)
+    if before is not None:
+        snapshots = snapshots.filter(F.col(SNAPSHOT) < before)
+    last = snapshots.agg(F.max(SNAPSHOT)).first()[0]
+    updates = _stored(spark, path, BATCH, schema)
+    if last is not None:
+        updates = updates.filter(F.col(BATCH) > last).unionByName(
+            snapshots.filter(F.col(SNAPSHOT) == last).withColumnRenamed(SNAPSHOT, BATCH))
     values = [c for c in schema.fieldNames() if c not in keys]
     newest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("__latest")
