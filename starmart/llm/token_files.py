@@ -16,7 +16,6 @@ A file set is a folder with
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -116,7 +115,6 @@ class RangeCoder:
 # ---------------------------------------------------------------- tokenising
 
 
-_BEFORE_SPACE = re.compile(r"[\s\x1c-\x1f] ")
 _KEPT = 400_000
 _TEXTS_AT_ONCE = 300
 
@@ -136,25 +134,30 @@ class ByteTokenizer:
         # A byte-level piece has one character for each byte.
         self._bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
         self._words: dict[str, bytes] = {}
+        self._uncut: set[str] = set()  # words whose end and the space after them belong together
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         if len(self._words) > _KEPT:
             self._words.clear()
+            self._uncut.clear()
+        cut = [text.split(" ") for text in texts]
+        new = set().union(*cut).difference(self._words)
+        self._uncut.update(word for word in new if not word or word[-1].isspace())
+        self._learn(list(new))
         # The first word has no space before it; texts with white space before a space stay whole.
-        cut = [[] if _BEFORE_SPACE.search(text) else text.split(" ") for text in texts]
+        cut = [words if self._uncut.isdisjoint(words) else [] for words in cut]
         heads = self._whole([words[0] if words else text for text, words in zip(texts, cut, strict=True)])
-        for words in cut:
-            del words[:1]
-        self._learn(list(set().union(*cut).difference(self._words)))
         known = self._words.__getitem__
-        return [head + b"".join(map(known, words)) for head, words in zip(heads, cut, strict=True)]
+        return [head + b"".join(map(known, words[1:])) for head, words in zip(heads, cut, strict=True)]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(f.ids, "<u4").tobytes() for f in found]
 
     def _learn(self, words: list[str]) -> None:
+        self._words |= dict.fromkeys(self._uncut, b"")
+        words = [word for word in words if word not in self._uncut]
         rows = [words[at:at + 1000] for at in range(0, len(words), 1000)]
         for row, ids in zip(rows, self._whole([" " + " ".join(row) for row in rows]), strict=True):
             ends = np.cumsum([len(word.encode()) + 1 for word in row])
