@@ -9,13 +9,15 @@ a band are candidates, and candidates are linked if the overlap of their multise
 
 Copies are joined into one node first.  Texts of one band bucket are not compared
 pair by pair: one of them is compared with those not yet in its group, then leaves the
-bucket, until all that are left belong together.
+bucket, until all that are left belong together.  A task does so for a whole bucket of
+up to `BUCKET` texts; larger buckets take a distributed round for each such text.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +33,7 @@ SHINGLE = 5
 BANDS, ROWS = 20, 5
 SLOTS = BANDS * ROWS
 SIMILARITY = 0.8
+BUCKET = 20_000
 
 
 def shingle_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,18 +165,48 @@ def _run_lists(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(runs_of, "node binary, runs binary")
 
 
+def _close(left: np.ndarray, right: np.ndarray, similarity: float) -> bool:
+    """Whether two sorted run lists overlap by at least `similarity`."""
+    if min(len(left), len(right)) < similarity * max(len(left), len(right)):
+        return False
+    both = np.concatenate([left, right])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared >= similarity * (len(both) - shared)
+
+
+def _settled(members: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the groups in each bucket of `members` (bucket, node, component)."""
+
+    def settle(group: pa.Table) -> pa.Table:
+        nodes, label = group["node"].to_pylist(), group["component"].to_pylist()
+        lists = [np.frombuffer(run, "<u4") for run in group["runs"].to_pylist()]
+        left = set(range(len(nodes)))
+        links = []
+        while len(sizes := Counter(label[i] for i in left)) > 1:
+            own = min(sizes, key=lambda c: (sizes[c], c))
+            hub = min(i for i in left if label[i] == own)
+            left.remove(hub)
+            for i in sorted(left):
+                if label[i] != label[hub] and _close(lists[hub], lists[i], similarity):
+                    links.append((max(nodes[hub], nodes[i]), min(nodes[hub], nodes[i])))
+                    joined = label[i]
+                    label = [label[hub] if c == joined else c for c in label]
+        return pa.table({name: pa.array([link[k] for link in links], pa.binary()) for k, name in enumerate("ab")})
+
+    return members.join(runs, "node").select("bucket", "node", "component", "runs").groupBy("bucket").applyInArrow(
+        settle, "a binary, b binary").distinct()
+
+
 def _linked(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose multisets overlap by at least `similarity`."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = []
-            for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist(), strict=True):
-                left, right = np.frombuffer(left, "<u4"), np.frombuffer(right, "<u4")
-                both = np.concatenate([left, right])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                close.append(shared >= similarity * (len(both) - shared))
+            close = [
+                _close(np.frombuffer(left, "<u4"), np.frombuffer(right, "<u4"), similarity)
+                for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist(), strict=True)
+            ]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     return (
@@ -218,15 +251,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("node").alias("hub"))
         # The text to compare comes from the smallest group, so that the fewest turns are needed.
         hubs = parts.groupBy("bucket").agg(
-            F.min(F.struct("n", "component", "hub")).alias("least"), F.count("*").alias("groups")
-        ).filter("groups > 1").select("bucket", "least.hub", F.col("least.component").alias("own"))
+            F.min(F.struct("n", "component", "hub")).alias("least"), F.count("*").alias("groups"), F.sum("n").alias("texts")
+        ).filter("groups > 1").select("bucket", "least.hub", F.col("least.component").alias("own"), "texts")
         members = freeze(placed.join(hubs, "bucket"), "near-duplicate-buckets")
         if members.isEmpty():
             break
-        pairs = members.filter("component <> own").select(
+        small, large = members.filter(F.col("texts") <= BUCKET), members.filter(F.col("texts") > BUCKET)
+        pairs = large.filter("component <> own").select(
             F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-        found = freeze(_linked(pairs, runs, similarity), "near-duplicate-links")
-        members = members.filter("node <> hub").select("bucket", "node")
+        found = freeze(
+            _linked(pairs, runs, similarity).union(_settled(small, runs, similarity)), "near-duplicate-links")
+        members = large.filter("node <> hub").select("bucket", "node")
         if not found.isEmpty():
             links = links.union(found)
             groups = freeze(connected_components(links), "near-duplicate-groups")
