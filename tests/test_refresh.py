@@ -13,6 +13,7 @@ from starmart.plans import facts, pages
 from starmart.plans.audit import audit_warehouse
 from starmart.plans.warehouse import Warehouse, open_warehouse
 from starmart.schemas import SOURCES, WAREHOUSE_TABLES
+from starmart.session import freeze
 from starmart.sources.raw import read_sources
 from starmart.sources.store import StoredWarehouse, write_warehouse
 from starmart.streaming.sink import latest_rows
@@ -103,7 +104,9 @@ def test_page_panels_have_one_schema_with_and_without_filters(spark):
 
 def test_order_fact_does_no_lookup_twice(spark, monkeypatch):
     wh = Warehouse(make_sources(spark, _orders(2)))
-    dims = {n: wh.table(n) for n in WAREHOUSE_TABLES if n.startswith("dim_")}
+    # Stored first, so that the plan holds the fact's own joins only.
+    dims = {n: freeze(wh.table(n)) for n in [
+        "dim_customer", "dim_order_status", "dim_product", "dim_seller", "dim_payment_type"]}
     seen = []
     monkeypatch.setattr(facts, "with_row_key", lambda df, name, order: seen.append(df) or df.selectExpr("1L AS " + name, "*"))
     facts.fact_order_performance(wh.sources, dims)
