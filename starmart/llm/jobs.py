@@ -76,7 +76,7 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        *[F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) AS long)").alias(f"n_{kind}")
           for kind in ("assign", "access", "hex")],
         F.sha2(secrets.spans_text(base), 256).alias("base_sha256"),
         secrets.spans_text(F.col("spans")).alias("spans"))
