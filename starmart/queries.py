@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import audit as A
+from starmart.plans import operations as O
 from starmart.plans import pages as P
 from starmart.plans import quality as Q
 from starmart.plans import reports as R
@@ -275,6 +276,35 @@ def top_sales_reps(spark, source_dir):
     return R.top_sales_reps(_wh(spark, source_dir))
 
 
+# ---------------------------------------------------------------- running the marketplace
+
+
+def seller_scorecard(spark, source_dir):
+    return O.seller_scorecard(_wh(spark, source_dir), _sources(spark, source_dir)["sellers"])
+
+
+def category_monthly_revenue(spark, source_dir):
+    return O.category_monthly_revenue(_wh(spark, source_dir))
+
+
+def repeat_customers(spark, source_dir):
+    return O.repeat_customers(_wh(spark, source_dir), _sources(spark, source_dir)["orders"])
+
+
+def payment_reconciliation(spark, source_dir):
+    sources = _sources(spark, source_dir)
+    return O.payment_reconciliation(sources["order_items"], sources["payments"])
+
+
+def shipping_lanes(spark, source_dir):
+    sources = _sources(spark, source_dir)
+    return O.shipping_lanes(_wh(spark, source_dir), sources["orders"], sources["order_items"])
+
+
+def acquired_seller_sales(spark, source_dir):
+    return O.acquired_seller_sales(_wh(spark, source_dir))
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -443,6 +473,6 @@ def lead_funnel_stream(spark, source_dir):
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "hashlib", "DataFrame", "SparkSession", "F", "A", "P", "Q", "R", "S",
+    "annotations", "hashlib", "DataFrame", "SparkSession", "F", "A", "O", "P", "Q", "R", "S",
     "V", "LF", "MS", "open_warehouse", "checkpoint_dir", "raw_sources", "StoredWarehouse",
 }]

@@ -9,6 +9,7 @@ import pytest
 from conftest import make_sources, ts
 from pyspark.sql import functions as F
 
+from starmart.plans import operations as O
 from starmart.plans import quality as Q
 from starmart.plans import reports as R
 from starmart.plans import views as V
@@ -20,6 +21,7 @@ def wh(spark):
     orders = [
         dict(order_id="o1", customer_id="c1", order_status="delivered",
              order_purchase_timestamp=ts("2018-01-01 12:00"), order_approved_at=ts("2018-01-01 13:30"),
+             order_delivered_carrier_date=ts("2018-01-04 12:00"),
              order_delivered_customer_date=ts("2018-01-10 06:00"), order_estimated_delivery_date=ts("2018-01-10")),
         dict(order_id="o2", customer_id="c2", order_status="delivered",
              order_purchase_timestamp=ts("2018-01-20"), order_approved_at=ts("2018-01-20"),
@@ -30,8 +32,10 @@ def wh(spark):
              order_purchase_timestamp=ts("2018-02-06"), order_estimated_delivery_date=ts("2018-02-21")),
     ]
     items = [
-        dict(order_id="o1", order_item_id=1, product_id="p1", seller_id="s1", price=50.0, freight_value=10.0),
-        dict(order_id="o1", order_item_id=2, product_id="p2", seller_id="s2", price=40.0, freight_value=None),
+        dict(order_id="o1", order_item_id=1, product_id="p1", seller_id="s1", price=50.0, freight_value=10.0,
+             shipping_limit_date=ts("2018-01-04")),
+        dict(order_id="o1", order_item_id=2, product_id="p2", seller_id="s2", price=40.0, freight_value=None,
+             shipping_limit_date=ts("2018-01-05")),
         dict(order_id="o2", order_item_id=1, product_id="p1", seller_id="s1", price=20.0, freight_value=5.0),
         dict(order_id="o3", order_item_id=1, product_id="p3", seller_id="s1", price=0.0, freight_value=0.0),
         dict(order_id="o9", order_item_id=1, product_id="p1", seller_id="s1", price=7.0, freight_value=1.0),
@@ -47,8 +51,10 @@ def wh(spark):
         dict(review_id="r3", order_id="o2", review_score=5),
     ]
     customers = [
-        dict(customer_id="c1", customer_state="SP"), dict(customer_id="c2", customer_state="RJ"),
-        dict(customer_id="c3", customer_state="SP"), dict(customer_id="c3", customer_state="SP"),
+        dict(customer_id="c1", customer_unique_id="u1", customer_state="SP"),
+        dict(customer_id="c2", customer_unique_id="u2", customer_state="RJ"),
+        dict(customer_id="c3", customer_unique_id="u3", customer_state="SP"),
+        dict(customer_id="c3", customer_unique_id="u3", customer_state="SP"),
     ]
     products = [
         dict(product_id="p1", product_category_name="livros"),
@@ -159,3 +165,18 @@ def test_reports_and_filters(wh):
     assert rows(R.funnel_kpis(wh, origin="social")) == [(2, 1, 50.0, 2.5)]
     assert rows(R.top_sales_reps(wh)) == [("a1", 1), ("unknown", 0)]
     assert rows(R.lead_kpis(wh)) == [(3, 33.33)]
+
+
+def test_marketplace_reports(wh):
+    orders, items = wh.sources["orders"], wh.sources["order_items"]
+    assert sorted(rows(O.seller_scorecard(wh, wh.sources["sellers"]))) == [
+        ("s1", 3, 85.0, 3.25, 50.0), ("s2", 1, 40.0, 1.5, 100.0)]
+    assert sorted(rows(O.category_monthly_revenue(wh))) == [
+        ("books", "2018-01", 2, 85.0), ("jogos", "2018-01", 1, 40.0), ("unknown", "2018-02", 1, 0.0)]
+    assert sorted(rows(O.repeat_customers(wh, orders))) == [("2018-01", 2, 1, 50.0), ("2018-02", 1, 0, 0.0)]
+    assert sorted(rows(O.payment_reconciliation(items, wh.sources["payments"]))) == [
+        ("o1", 100.0, 110.0, 10.0, "overpaid"), ("o2", 25.0, None, -25.0, "unpaid"),
+        ("o3", 0.0, 10.0, 10.0, "overpaid"), ("o9", 8.0, None, -8.0, "unpaid")]
+    assert sorted(rows(O.shipping_lanes(wh, orders, items))) == [
+        ("unknown", "RJ", 1, None, None, 0.0, None), ("unknown", "SP", 1, 3.0, 5.75, 100.0, 50.0)]
+    assert rows(O.acquired_seller_sales(wh)) == [("social", 1, 0, 0, 0.0)]
