@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import audit as A
+from starmart.plans import late_risk
 from starmart.plans import operations as O
 from starmart.plans import pages as P
 from starmart.plans import quality as Q
@@ -401,6 +402,11 @@ def warehouse_checks(spark, source_dir):
     return Q.warehouse_checks(_wh(spark, source_dir))
 
 
+def late_delivery_risk(spark, source_dir):
+    """Orders purchased since July 2023 with their chance of arriving late."""
+    return late_risk.late_delivery_risk(_sources(spark, source_dir))
+
+
 # ---------------------------------------------------------------- pages
 
 
@@ -474,5 +480,5 @@ def lead_funnel_stream(spark, source_dir):
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "hashlib", "DataFrame", "SparkSession", "F", "A", "O", "P", "Q", "R", "S",
-    "V", "LF", "MS", "open_warehouse", "checkpoint_dir", "raw_sources", "StoredWarehouse",
+    "V", "LF", "MS", "late_risk", "open_warehouse", "checkpoint_dir", "raw_sources", "StoredWarehouse",
 }]

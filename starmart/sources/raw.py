@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from starmart.schemas import OPTIONAL_SOURCES, REQUIRED_SOURCES, SOURCES
+from starmart.schemas import REQUIRED_SOURCES, SOURCES
 
 # Texts a CSV export uses for a missing value; they are read as NULL.
-CSV_NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "n/a", "<NA>", "None"]
+CSV_NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 
 class MissingSourcesError(FileNotFoundError):
@@ -61,7 +64,9 @@ def _open(spark: SparkSession, path: str, fmt: str, options: dict[str, str]) ->
         return spark.read.options(**options).parquet(path)
     if fmt == "csv":
         base = {"header": "true", "inferSchema": "false", "escape": '"', "mode": "PERMISSIVE"}
-        return spark.read.options(**{**base, **options}).csv(path)
+        text = spark.read.options(**{**base, **options}).csv(path)
+        columns = {name: F.col(f"`{name}`") for name in text.columns}
+        return text.select([F.when(~c.isin(*CSV_NULL_TOKENS), c).alias(name) for name, c in columns.items()])
     return spark.read.format(fmt).options(**options).load(path)
 
 
@@ -95,50 +100,93 @@ def bind_columns(df: DataFrame, schema: StructType, source: str = "source") -> D
     return df.select(*out)
 
 
-def read_sources(
+def open_sources(
     spark: SparkSession,
     location: str,
     fmt: str = "parquet",
     options: dict[str, dict[str, str]] | None = None,
     paths: dict[str, str] | None = None,
-) -> Sources:
-    """Read all ten sources from `location`.
+) -> dict[str, DataFrame]:
+    """The sources found under `location` with every column they hold, by short name.
 
-    Each source is read from ``<location>/<table>.<fmt>`` unless `paths` names
-    another path for its short name (a folder of files, a glob, another store).
-    Fails with one :class:`MissingSourcesError` naming every missing required
-    source.  An absent category translation source reads as an empty table of
-    its two declared columns.  `options` gives per-source reader options.  Reviews hold
-    free text, so their CSV may have quoted line breaks; such a file cannot be
-    split.  ``{"reviews": {"multiLine": "false"}}`` splits files known to have none.
+    Takes the arguments of :func:`read_sources` and fails like it when required
+    sources are missing; an absent optional source is left out.  CSV columns are text.
     """
     options = options or {}
     paths = paths or {}
     raw: dict[str, DataFrame] = {}
     missing: list[str] = []
-    present: dict[str, bool] = {}
     for name, (table, _) in SOURCES.items():
         try:
             path = paths.get(name) or _path(location, table, fmt)
             free_text = {"multiLine": "true"} if fmt == "csv" and name == "reviews" else {}
             raw[name] = _open(spark, path, fmt, {**free_text, **options.get(name, {})})
-            present[name] = True
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            present[name] = False
             if name in REQUIRED_SOURCES:
                 missing.append(name)
     if missing:
         raise MissingSourcesError(location, missing)
-    frames = {}
-    for name, (_, schema) in SOURCES.items():
-        if name in raw:
-            frames[name] = bind_columns(raw[name], schema, name)
-        else:
-            frames[name] = spark.createDataFrame([], schema)
-    assert all(name in frames for name in OPTIONAL_SOURCES)
-    return Sources(frames, present)
+    return raw
+
+
+def bind_sources(spark: SparkSession, raw: dict[str, DataFrame]) -> Sources:
+    """Opened sources with their declared columns and types; an absent one is an empty table."""
+    frames = {
+        name: bind_columns(raw[name], schema, name) if name in raw else spark.createDataFrame([], schema)
+        for name, (_, schema) in SOURCES.items()
+    }
+    return Sources(frames, {name: name in raw for name in SOURCES})
+
+
+def read_sources(
+    spark: SparkSession,
+    location: str,
+    fmt: str = "parquet",
+    options: dict[str, dict[str, str]] | None = None,
+    paths: dict[str, str] | None = None,
+) -> Sources:
+    """Read all ten sources from `location`.
+
+    Each source is read from ``<location>/<table>.<fmt>`` unless `paths` names
+    another path for its short name (a folder of files, a glob, another store).
+    Fails with one :class:`MissingSourcesError` naming every missing required
+    source.  An absent category translation source reads as an empty table of
+    its two declared columns.  `options` gives per-source reader options.  Reviews hold
+    free text, so their CSV may have quoted line breaks; such a file cannot be
+    split.  ``{"reviews": {"multiLine": "false"}}`` splits files known to have none.
+    """
+    return bind_sources(spark, open_sources(spark, location, fmt, options, paths))
+
+
+def column_report(spark: SparkSession, raw: dict[str, DataFrame]) -> DataFrame:
+    """What arrived in each column of opened sources: rows, values present, distinct values.
+
+    Returns (table_name, column_name, row_count, filled_count, distinct_count).  Values are
+    compared as text.  All columns of a source are counted in one shuffle, in which
+    equal values are combined first, so a value that fills a column is no burden.
+    """
+    columns, counts = [], None
+    for name, (table, schema) in SOURCES.items():
+        found = raw[name].columns if name in raw else schema.fieldNames()
+        columns += [(table, column) for column in found]
+        if name not in raw:
+            continue
+        values = raw[name].select([F.col(f"`{c}`").cast("string").alias(c) for c in found])
+        part = (
+            values.unpivot([], [F.col(f"`{c}`") for c in found], "column_name", "value")
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(F.lit(table).alias("table_name"), "column_name")
+            .agg(
+                F.sum("n").alias("row_count"),
+                F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled_count"),
+                F.count("value").alias("distinct_count"),
+            )
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    listed = spark.createDataFrame(columns, "table_name string, column_name string")
+    return listed.join(counts, ["table_name", "column_name"], "left").fillna(0)
 
 
 def load_sources(sources: Sources) -> DataFrame:

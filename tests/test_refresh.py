@@ -11,7 +11,8 @@ from conftest import make_sources, ts
 from starmart import queries as q
 from starmart.plans import facts, pages
 from starmart.plans.audit import audit_warehouse
-from starmart.plans.warehouse import Warehouse, open_warehouse
+from starmart.plans.refreshes import refresh_from_csv, restated_sales
+from starmart.plans.warehouse import Warehouse, open_warehouse, store_warehouse
 from starmart.schemas import SOURCES, WAREHOUSE_TABLES
 from starmart.session import freeze
 from starmart.sources.raw import read_sources
@@ -83,6 +84,35 @@ def test_csv_reviews_keep_line_breaks_without_options(spark, tmp_path):
     assert {r["review_creation_date"] for r in reviews} == {ts("2022-03-10")}
 
 
+def test_refresh_from_csv_reports_what_each_column_held(spark, tmp_path):
+    for name, df in make_sources(spark, _orders(3)).items():
+        if name == "categories":
+            continue
+        with open(tmp_path / f"{SOURCES[name][0]}.csv", "w", newline="") as out:
+            writer = csv.writer(out)
+            extra = {"reviews": ["review_comment_message"]}.get(name, [])
+            writer.writerow(extra + df.columns)
+            # Made-up comments: a missing one, and two that differ only in white space.
+            comments = iter(["n/a", 'a "b",\nc', ' a "b",\nc'])
+            writer.writerows([next(comments) for _ in extra] + list(row) for row in df.collect())
+    rows = refresh_from_csv(spark, str(tmp_path), str(tmp_path / "warehouse")).collect()
+    got = {(r[0], r[1]): tuple(r)[2:] for r in rows}
+    assert got["order_reviews", "review_comment_message"] == (3, 2, 2)
+    assert got["order_items", "price"] == (3, 3, 1)
+    assert got["closed_deals", "won_date"] == (1, 1, 1) and got["closed_deals", "sr_id"] == (1, 0, 0)
+    assert got["category_translations", "product_category_name"] == (0, 0, 0)
+    assert StoredWarehouse(spark, str(tmp_path / "warehouse")).table("fact_order_performance").count() == 3
+
+
+def test_restated_sales_set_two_refreshes_side_by_side(spark, tmp_path):
+    refreshes = []
+    for n in (0, 2):
+        store_warehouse(spark, Warehouse(make_sources(spark, _orders(n))), str(tmp_path))
+        refreshes.append(StoredWarehouse(spark, str(tmp_path)))
+    assert [tuple(r) for r in restated_sales(*refreshes).collect()] == [
+        ("2022-03", 0, 2, 0.0, 25.0, None, 4.0, None, 100.0)]
+
+
 def test_audit_judges_each_view_by_its_own_tables_and_registers_nothing(spark, tmp_path):
     wh = Warehouse(make_sources(spark, _orders(2)))
     tables = {name: wh.table(name) for name in WAREHOUSE_TABLES if name != "dim_lead_type"}
