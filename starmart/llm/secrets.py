@@ -39,12 +39,24 @@ class Rule:
 
 _KEYWORD = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]"""
 
+# A key from its BEGIN line through the END line of the same name.  Without that line it ends
+# with its base64 text: after "Name: value" lines and a blank line come lines of base64 characters
+# only, padding and a checksum.  Line breaks may be written as \n, and lines may be indented or quoted.
+_BREAK = r"(?:[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+)"
+_PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*PRIVATE KEY(?: BLOCK)?)-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END \1-----"
+    rf"|(?:{_BREAK}[A-Za-z-]++:\x20[^\n\\]*+)*+(?:{_BREAK}(?={_BREAK}))?+"
+    rf"(?:(?:{_BREAK}|[\x20\t])*+[A-Za-z0-9+/]{{20,}}+|{_BREAK}[A-Za-z0-9+/]++(?==*+[\x20\t]*+(?:[\r\n\\\"'<]|\z)))*+"
+    rf"=*+(?:{_BREAK}=[A-Za-z0-9+/]{{4}})?+)"
+)
+
 #: In the order in which kinds are listed for one start position.
 RULES = (
     Rule("assign", _KEYWORD + r"""\x20*["']?([A-Za-z0-9+/_.=-]+)""", _KEYWORD, group=2, least=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}", "AKIA"),
     Rule("hex", r"[0-9a-f]{24,}", r"[0-9a-f]{24}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", "PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY, "PRIVATE KEY"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", r"\.eyJ"),
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", r"gh[pousr]_"),
 )
