@@ -1,8 +1,9 @@
-"""Find licence notices: named phrases, and lines that hold most of a template's words.
+"""Find licence notices: named phrases, and passages that hold most of a template's words.
 
-Lines and templates are sets of words.  A line matches a template if it holds at
-least `CONTAINMENT` of the template's words.  Such a line must hold one of the template's rarest words, however
-few those are (a template of n words that needs k of them: one of the n - k + 1 rarest), so only lines with
+Passages are lines, and overlapping windows of words for notices that wrap.  Passages and
+templates are sets of words.  A passage matches a template if it holds at
+least `CONTAINMENT` of the template's words.  Such a passage must hold one of the template's rarest words, however
+few those are (a template of n words that needs k of them: one of the n - k + 1 rarest), so only passages with
 one of these are compared at all.
 """
 
@@ -89,10 +90,30 @@ def known_words(lines: DataFrame, templates=TEMPLATES) -> DataFrame:
         F.array_intersect(words, F.array(*[F.lit(w) for w in vocabulary])).alias("known"))
 
 
+def known_in_windows(texts: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+    """The same for windows of words in rows of (key, text), whatever the line breaks.
+
+    Any run of words a quarter longer than the longest template lies in one window.
+    Windows with too few known words for any template are left out.
+    """
+    vocabulary = F.array(*[F.lit(w) for w in sorted({word for _, text in templates for word in _words(text)})])
+    step = math.ceil(1.25 * max(len(_words(text)) for _, text in templates))
+    least = min(math.ceil(containment * len(set(_words(text)))) for _, text in templates)
+    # Each window is two neighbouring parts of `step` words; a last part may stand alone.
+    parts = texts.select("key", _split(F.lower("text")).alias("words")).select("key", F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("words") - 1, F.lit(1)), F.lit(step)),
+        lambda at: F.array_intersect(F.slice("words", at + 1, step), vocabulary)).alias("parts"))
+    windows = F.zip_with(
+        "parts", F.slice("parts", 2, F.size("parts")),
+        lambda part, following: F.array_union(part, F.coalesce(following, F.array().cast("array<string>"))))
+    return parts.select("key", F.explode(F.filter(windows, lambda known: F.size(known) >= least)).alias("known")).select(
+        "key", F.size("known").alias("n"), "known")
+
+
 def template_matches(lines: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """(key, label, share) for every line that holds enough of a template's words.
 
-    `lines` comes from `known_words`.  Equal matches of one key are given once.
+    `lines` comes from `known_words` or `known_in_windows`.  Equal matches of one key are given once.
     """
     spark = lines.sparkSession
     sets = [(i, label, sorted(set(_words(text)))) for i, (label, text) in enumerate(templates)]
@@ -122,8 +143,8 @@ def find_licences(docs: DataFrame, templates=TEMPLATES, containment: float = CON
 
     Returns doc_id, n_words, n_base (places of the phrases), first_word and last_word (their
     smallest and largest start, in words from 0), base_labels, labels (with those of
-    matching lines; both sorted and joined by commas) and score (1 for a phrase,
-    else the largest share of a template's words in one line, 0 without a match).
+    matching passages; both sorted and joined by commas) and score (1 for a phrase,
+    else the largest share of a template's words in one passage, 0 without a match).
 
     Words are in lower case (A-Z) and made of ASCII letters and digits and all other characters
     beyond ASCII.  NULL and empty texts have no words and no labels.  Equal
@@ -133,7 +154,10 @@ def find_licences(docs: DataFrame, templates=TEMPLATES, containment: float = CON
     keyed = docs.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
     lines = freeze(
         known_words(keyed.select("key", F.explode(F.split("text", "\n")).alias("line")), templates), "licence-lines")
-    found = template_matches(lines, templates, containment).groupBy("key").agg(
+    # A text of one line needs windows no more than its line does.
+    wrapped = keyed.filter(F.contains("text", F.lit("\n"))).select("key", "text")
+    windows = freeze(known_in_windows(wrapped, templates, containment), "licence-windows")
+    found = template_matches(lines.union(windows), templates, containment).groupBy("key").agg(
         F.collect_set("label").alias("more"), F.max("share").alias("share"))
 
     # Few texts hold a phrase; a plain search for its rarest part finds them.
