@@ -3,6 +3,8 @@
 Every language gets two reference histograms from the documents themselves:
 shares of character classes, and shares of its most common words.  A document is compared
 with each language by Jensen-Shannon distance and fails if it is far from all of them.
+For words, far is measured by the distance of a text without any common word, which depends
+on how much of a language its common words make up.
 Short texts have rough histograms, so each comparison asks for a minimum length.
 """
 
@@ -30,17 +32,24 @@ _CLASS[128:] = 6
 _CLASS[128:192] = 7  # later bytes of a character count for nothing
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"[#*$%&|<>]")[1:-1]] = True
+MOST_SHARE = 0.99  # a text without any common word is always too far
 
 
 @dataclass(frozen=True)
 class Limits:
-    """When a text is judged, and what distance fails it (distances run from 0 to 1)."""
+    """When a text is judged, and what distance fails it (distances run from 0 to 1).
+
+    The limit for words is a share of the distance of a text without common words:
+    `max_word_share`, and `short_text` / number of words more for chance in short texts, at
+    most `MOST_SHARE`.
+    """
 
     common_words: int = 50
     min_chars: int = 200
     max_char_distance: float = 0.25
     min_words: int = 50
-    max_word_distance: float = 0.45
+    max_word_share: float = 0.85
+    short_text: float = 10.0
 
 
 def language_references(docs: DataFrame, common_words: int) -> tuple[list[str], np.ndarray, list[dict[bytes, float]]]:
@@ -173,6 +182,8 @@ def _judge(doc_ids: pa.Array, texts: list[bytes], classes: np.ndarray, lists: li
     counts[:, 3] -= 1  # the line feed after each text
     chars = counts.sum(axis=1)
     char_distance, word_distance = np.full(size, np.inf), np.full(size, np.inf)
+    near = np.zeros(size, bool)
+    word_share = np.minimum(MOST_SHARE, limits.max_word_share + limits.short_text / np.maximum(n_words, 1))
     lowered = FlatWords([t.lower() for t in texts]).hash
     for share, (hashes, common) in zip(classes, lists, strict=True):
         if not len(hashes):
@@ -183,15 +194,16 @@ def _judge(doc_ids: pa.Array, texts: list[bytes], classes: np.ndarray, lists: li
         found = np.bincount(words.text[hit] * len(hashes) + order[at[hit]], minlength=size * len(hashes))
         shares = found.reshape(size, -1) / np.maximum(n_words, 1)[:, None]
         shares = np.column_stack([shares, 1 - shares.sum(axis=1)])
-        by_words = distance(shares, np.append(common, max(0.0, 1 - common.sum())))
+        reference = np.append(common, max(0.0, 1 - common.sum()))
+        by_words = distance(shares, reference)
+        near |= by_words <= word_share * distance(np.eye(len(reference))[-1], reference)
         by_chars = distance(counts / np.maximum(chars, 1)[:, None], share)
         nearer = by_words < word_distance
         word_distance = np.where(nearer, by_words, word_distance)
         char_distance = np.where(nearer, by_chars, char_distance)
     char_judged = (chars >= limits.min_chars) & np.isfinite(char_distance)
     word_judged = (n_words >= limits.min_words) & np.isfinite(word_distance)
-    far = (char_judged & (char_distance > limits.max_char_distance)) | (
-        word_judged & (word_distance > limits.max_word_distance))
+    far = (char_judged & (char_distance > limits.max_char_distance)) | (word_judged & ~near)
     return pa.RecordBatch.from_pydict({
         "doc_id": doc_ids,
         "n_words": n_words,
