@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import make_sources, ts
+from support import make_sources, ts
 from pyspark.sql import functions as F
 
 from starmart.plans import reports as R

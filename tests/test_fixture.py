@@ -6,7 +6,7 @@ Dates are in 2018 and at midnight unless a time is shown.
 from __future__ import annotations
 
 import pytest
-from conftest import make_sources, ts
+from support import make_sources, ts
 from pyspark.sql import functions as F
 
 from starmart.plans import operations as O

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from conftest import make_sources, ts
+from support import make_sources, ts
 from starmart.plans.late_risk import late_delivery_risk
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from conftest import ts
+from support import ts
 from pyspark.sql import functions as F
 
 from starmart.functions import (

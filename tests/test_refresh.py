@@ -7,7 +7,7 @@ import csv
 import pytest
 from pyspark.errors import AnalysisException
 
-from conftest import make_sources, ts
+from support import make_sources, ts
 from starmart import queries as q
 from starmart.plans import facts, pages
 from starmart.plans.audit import audit_warehouse
