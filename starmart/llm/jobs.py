@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import secrets
 from starmart.llm.divergence import judge_documents
+from starmart.llm.languages import fit_languages, identify_languages
 from starmart.llm.lattice import score_documents
 from starmart.llm.licences import find_licences
 from starmart.llm.mixing import mix_sources
@@ -109,3 +110,11 @@ def piece_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
 def licence_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence notices found in every document."""
     return find_licences(_table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs = _table(spark, source_dir, "documents")
+    model = fit_languages(docs.filter(_fold(4) != 2))
+    return identify_languages(docs, model).withColumn("held_out", _fold(4) == 2).select(
+        "doc_id", "held_out", "lang_pred", "score", "reliable")
