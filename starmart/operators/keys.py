@@ -5,13 +5,18 @@ Both work on tables of any size without moving all rows into one partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import freeze
 
+#: Gives rows a key: (rows, key name, order_by, unique) as :func:`with_row_key` takes them.
+Numbering = Callable[..., DataFrame]
+
 _POS = "__starmart_pos"
 _TIE = "__starmart_tie"
 _PART = "__starmart_part"
@@ -44,17 +49,16 @@ def with_row_key(
     bounds, so a retried task reproduces it.
 
     Otherwise rows that tie on the whole order are exact copies.  A large group
-    of copies must not land in one partition, so each row gets a tie-breaker
-    that lets the range partitioner split the group.  The input is stored first
-    and the tie-breaker taken while reading that stored copy, whose file splits
-    and row order are fixed, so it is the same in every task attempt.  Which
-    copy takes which key cannot be told apart, so the keyed table is the same
-    on every run.
+    of copies must not land in one partition, so copies are counted, combined
+    map-side, and dealt out again with a number each, which gives every row a
+    place of its own in the order.  Which copy takes which key cannot be told
+    apart, so the keyed table is the same on every run.
     """
     columns = list(df.columns)
     order = [_col(c).asc_nulls_last() for c in order_by]
     if not unique:
-        df = freeze(df, "keys-input").withColumn(_TIE, F.monotonically_increasing_id())
+        counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_TIE))
+        df = counted.withColumn(_TIE, F.explode(F.sequence(F.lit(1).cast("long"), F.col(_TIE))))
         order.append(F.col(_TIE).asc())
     ranged = freeze(
         df.repartitionByRange(*order)
@@ -83,6 +87,28 @@ def with_row_key(
     return keyed.select(key_name, *columns)
 
 
+def lasting_keys(previous: DataFrame, next_key: int) -> Numbering:
+    """Number members so that those in `previous` keep their keys and new ones get unused keys.
+
+    New members get `next_key` and the keys after it, in their order.  `order_by` names the
+    columns that tell members apart; NULL is a member like any other.
+    """
+
+    def number(
+        df: DataFrame, key_name: str, order_by: Sequence[str], unique: bool = True
+    ) -> DataFrame:
+        known = previous.select(key_name, *[F.col(c).alias(f"__starmart_{c}") for c in order_by])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__starmart_{c}")) for c in order_by])
+        members = freeze(df.join(known, same, "left").select(key_name, *df.columns), "members")
+        new = members.where(F.col(key_name).isNull()).drop(key_name)
+        new = with_row_key(new, key_name, order_by, unique)
+        return members.where(F.col(key_name).isNotNull()).unionByName(
+            new.withColumn(key_name, F.col(key_name) + (next_key - 1))
+        )
+
+    return number
+
+
 def dedupe_keep_first(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import fill_unknown, normalize_label
-from starmart.operators.keys import with_row_key
+from starmart.operators.keys import Numbering, with_row_key
 
 
 def label_dimension(
@@ -19,12 +19,14 @@ def label_dimension(
     normalize: bool = True,
     fill: bool = True,
     extra_members: Sequence[str] = (),
+    number: Numbering = with_row_key,
 ) -> DataFrame:
     """Distinct labels of `column`, keyed 1..n in code-point order, NULL last.
 
     With `normalize` labels are trimmed and lower-cased first; with `fill` a
     missing label becomes 'unknown', otherwise NULL stays a member.
-    `extra_members` are added once each (the payment groups, for example).
+    `extra_members` are added once each (the payment groups, for example), and
+    `number` may key the members otherwise.
     """
     name = label or column
     value = F.col(column)
@@ -37,7 +39,7 @@ def label_dimension(
         spark = source.sparkSession
         extra = spark.createDataFrame([(m,) for m in extra_members], f"{name} string")
         members = members.unionByName(extra)
-    return with_row_key(members.distinct(), key, [name], unique=True)
+    return number(members.distinct(), key, [name], unique=True)
 
 
 def top_k(df: DataFrame, k: int, order_by: Sequence[Column]) -> DataFrame:

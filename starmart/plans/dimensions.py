@@ -1,7 +1,8 @@
 """The twelve dimensions of the warehouse.
 
 Keys are gapless 1..n ranks of the natural key in code-point order (NULL last
-where a NULL member exists).  The date dimension is keyed by YYYYMMDD instead.
+where a NULL member exists), unless `number` gives the members other keys.  The
+date dimension is keyed by YYYYMMDD instead.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.functions.labels import UNKNOWN, fill_unknown, normalize_label
-from starmart.operators.keys import dedupe_keep_first, with_row_key
+from starmart.operators.keys import Numbering, dedupe_keep_first, with_row_key
 from starmart.operators.lookups import lookup_key, translate_labels
 from starmart.operators.ranking import label_dimension
 from starmart.schemas import DATE_COLUMNS
@@ -54,17 +55,17 @@ def dim_date(sources: Sources) -> DataFrame:
     )
 
 
-def dim_customer(sources: Sources) -> DataFrame:
+def dim_customer(sources: Sources, number: Numbering = with_row_key) -> DataFrame:
     """One row per customer id, keyed in id order; text kept exactly as stored.
 
     When an id repeats, the survivor is the first by person id, zip prefix,
     city and state, NULLs last.
     """
     customers = dedupe_keep_first(sources["customers"], ["customer_id"])
-    return with_row_key(customers, "customer_key", ["customer_id"], unique=True)
+    return number(customers, "customer_key", ["customer_id"], unique=True)
 
 
-def dim_seller(sources: Sources) -> DataFrame:
+def dim_seller(sources: Sources, number: Numbering = with_row_key) -> DataFrame:
     """Marketplace sellers plus sellers known only from won deals, keyed in id order.
 
     Deal-only sellers have NULL zip prefix, city and state.
@@ -78,10 +79,10 @@ def dim_seller(sources: Sources) -> DataFrame:
         .join(market.select("seller_id"), "seller_id", "left_anti")
     )
     members = market.unionByName(deal_only, allowMissingColumns=True)
-    return with_row_key(members, "seller_key", ["seller_id"], unique=True)
+    return number(members, "seller_key", ["seller_id"], unique=True)
 
 
-def dim_product_category(sources: Sources) -> DataFrame:
+def dim_product_category(sources: Sources, number: Numbering = with_row_key) -> DataFrame:
     """Normalised categories used by products, translated where possible.
 
     The NULL category is a member (keyed last) so uncategorised products still
@@ -98,10 +99,12 @@ def dim_product_category(sources: Sources) -> DataFrame:
     members = translate_labels(
         used, translations, "product_category_name", "english", "product_category_name_english"
     )
-    return with_row_key(members, "category_key", ["product_category_name"], unique=True)
+    return number(members, "category_key", ["product_category_name"], unique=True)
 
 
-def dim_product(sources: Sources, categories: DataFrame) -> DataFrame:
+def dim_product(
+    sources: Sources, categories: DataFrame, number: Numbering = with_row_key
+) -> DataFrame:
     """One row per product with its category key and seven measures.
 
     Fixes the two misspelt source headers.  A product without a category gets
@@ -129,10 +132,10 @@ def dim_product(sources: Sources, categories: DataFrame) -> DataFrame:
         "product_height_cm",
         "product_width_cm",
     )
-    return with_row_key(members, "product_key", ["product_id"], unique=True)
+    return number(members, "product_key", ["product_id"], unique=True)
 
 
-def dim_payment_type(sources: Sources) -> DataFrame:
+def dim_payment_type(sources: Sources, number: Numbering = with_row_key) -> DataFrame:
     """Normalised payment types plus 'mixed' and 'unknown', keyed alphabetically.
 
     A type that normalises to NULL stays a NULL member; it is not filled.
@@ -143,44 +146,47 @@ def dim_payment_type(sources: Sources) -> DataFrame:
         "payment_type_key",
         fill=False,
         extra_members=("mixed", UNKNOWN),
+        number=number,
     )
 
 
-def dim_order_status(sources: Sources) -> DataFrame:
+def dim_order_status(sources: Sources, number: Numbering = with_row_key) -> DataFrame:
     """Distinct normalised order statuses, keyed alphabetically, NULL kept last."""
-    return label_dimension(sources["orders"], "order_status", "order_status_key", fill=False)
+    return label_dimension(sources["orders"], "order_status", "order_status_key", fill=False, number=number)
 
 
-def dim_lead_origin(sources: Sources) -> DataFrame:
+def dim_lead_origin(sources: Sources, number: Numbering = with_row_key) -> DataFrame:
     """Distinct normalised lead origins, missing ones as 'unknown'."""
-    return label_dimension(sources["mql"], "origin", "origin_key")
+    return label_dimension(sources["mql"], "origin", "origin_key", number=number)
 
 
-def dim_business_segment(sources: Sources) -> DataFrame:
+def dim_business_segment(sources: Sources, number: Numbering = with_row_key) -> DataFrame:
     """Distinct normalised segments of all won deals, missing ones as 'unknown'.
 
     Segments exist only on deals, so unconverted leads later look up 'unknown',
     which is a member only when some deal lacks a segment.
     """
-    return label_dimension(sources["closed_deals"], "business_segment", "business_segment_key")
+    return label_dimension(
+        sources["closed_deals"], "business_segment", "business_segment_key", number=number
+    )
 
 
-def dim_lead_type(sources: Sources) -> DataFrame:
+def dim_lead_type(sources: Sources, number: Numbering = with_row_key) -> DataFrame:
     """Distinct normalised lead types of all won deals, missing ones as 'unknown'."""
-    return label_dimension(sources["closed_deals"], "lead_type", "lead_type_key")
+    return label_dimension(sources["closed_deals"], "lead_type", "lead_type_key", number=number)
 
 
-def dim_lead_profile(sources: Sources) -> DataFrame:
+def dim_lead_profile(sources: Sources, number: Numbering = with_row_key) -> DataFrame:
     """Distinct normalised behaviour profiles of won deals, missing ones as 'unknown'.
 
     A value listing two traits is one member; it is not split.
     """
     return label_dimension(
-        sources["closed_deals"], "lead_behaviour_profile", "lead_profile_key"
+        sources["closed_deals"], "lead_behaviour_profile", "lead_profile_key", number=number
     )
 
 
-def dim_sales_team(sources: Sources) -> DataFrame:
+def dim_sales_team(sources: Sources, number: Numbering = with_row_key) -> DataFrame:
     """Distinct (development rep, closing rep) pairs of won deals.
 
     A missing id reads as 'unknown'; ids are otherwise kept exactly.
@@ -188,7 +194,7 @@ def dim_sales_team(sources: Sources) -> DataFrame:
     pairs = sources["closed_deals"].select(
         fill_unknown("sdr_id").alias("sdr_id"), fill_unknown("sr_id").alias("sr_id")
     ).distinct()
-    return with_row_key(pairs, "sales_team_key", ["sdr_id", "sr_id"], unique=True)
+    return number(pairs, "sales_team_key", ["sdr_id", "sr_id"], unique=True)
 
 
 def build_dimensions(sources: Sources) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key, elapsed_days, elapsed_hours
 from starmart.functions.labels import fill_unknown, normalize_label
 from starmart.functions.numeric import as_money, item_total_value
-from starmart.operators.keys import with_row_key
+from starmart.operators.keys import Numbering, with_row_key
 from starmart.operators.lookups import join_with_match_flag, lookup_key
 from starmart.operators.measures import allocate
 from starmart.plans.summaries import payment_summary, review_summary
@@ -16,7 +16,9 @@ from starmart.schemas import WAREHOUSE
 from starmart.sources.raw import Sources
 
 
-def fact_order_performance(sources: Sources, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_order_performance(
+    sources: Sources, dims: dict[str, DataFrame], number: Numbering = with_row_key
+) -> DataFrame:
     """One row per pair of an order line and an order row with the same order id.
 
     Repeated order rows repeat their lines; lines without an order and orders
@@ -118,11 +120,13 @@ def fact_order_performance(sources: Sources, dims: dict[str, DataFrame]) -> Data
     # Numbered in purchase-date order first, so stored files are clustered by
     # date and date-range filters skip row groups.
     order = ["purchase_date_key"] + [c for c in fact.columns if c != "purchase_date_key"]
-    keyed = with_row_key(fact, "order_item_key", order)
+    keyed = number(fact, "order_item_key", order)
     return _conform(keyed, "fact_order_performance")
 
 
-def fact_lead_conversion(sources: Sources, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_lead_conversion(
+    sources: Sources, dims: dict[str, DataFrame], number: Numbering = with_row_key
+) -> DataFrame:
     """One row per lead and matching won deal, plus one per lead without a deal.
 
     Repeated lead rows repeat; deals without a lead never enter.  A lead is
@@ -187,7 +191,7 @@ def fact_lead_conversion(sources: Sources, dims: dict[str, DataFrame]) -> DataFr
         "has_company",
         "has_gtin",
     )
-    keyed = with_row_key(fact, "lead_key", fact.columns)
+    keyed = number(fact, "lead_key", fact.columns)
     return _conform(keyed, "fact_lead_conversion")
 
 

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.keys import Numbering, with_row_key
 from starmart.plans import dimensions as D
 from starmart.plans import facts as F_
 from starmart.schemas import DIMENSIONS, FACTS, WAREHOUSE_TABLES
@@ -36,6 +37,10 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return next(iter(self.sources.values())).sparkSession
 
+    def numbering(self, name: str) -> Numbering:
+        """How the rows of a table get their surrogate keys: 1..n in a fixed order."""
+        return with_row_key
+
     def dims(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in DIMENSIONS}
 
@@ -100,21 +105,23 @@ def _quality(wh: Warehouse) -> DataFrame:
 
 _BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "dim_date": lambda wh: D.dim_date(wh.sources),
-    "dim_customer": lambda wh: D.dim_customer(wh.sources),
-    "dim_seller": lambda wh: D.dim_seller(wh.sources),
-    "dim_product_category": lambda wh: D.dim_product_category(wh.sources),
-    "dim_product": lambda wh: D.dim_product(wh.sources, wh.table("dim_product_category")),
-    "dim_payment_type": lambda wh: D.dim_payment_type(wh.sources),
-    "dim_order_status": lambda wh: D.dim_order_status(wh.sources),
-    "dim_lead_origin": lambda wh: D.dim_lead_origin(wh.sources),
-    "dim_business_segment": lambda wh: D.dim_business_segment(wh.sources),
-    "dim_lead_type": lambda wh: D.dim_lead_type(wh.sources),
-    "dim_lead_profile": lambda wh: D.dim_lead_profile(wh.sources),
-    "dim_sales_team": lambda wh: D.dim_sales_team(wh.sources),
+    "dim_customer": lambda wh: D.dim_customer(wh.sources, wh.numbering("dim_customer")),
+    "dim_seller": lambda wh: D.dim_seller(wh.sources, wh.numbering("dim_seller")),
+    "dim_product_category": lambda wh: D.dim_product_category(wh.sources, wh.numbering("dim_product_category")),
+    "dim_product": lambda wh: D.dim_product(wh.sources, wh.table("dim_product_category"), wh.numbering("dim_product")),
+    "dim_payment_type": lambda wh: D.dim_payment_type(wh.sources, wh.numbering("dim_payment_type")),
+    "dim_order_status": lambda wh: D.dim_order_status(wh.sources, wh.numbering("dim_order_status")),
+    "dim_lead_origin": lambda wh: D.dim_lead_origin(wh.sources, wh.numbering("dim_lead_origin")),
+    "dim_business_segment": lambda wh: D.dim_business_segment(wh.sources, wh.numbering("dim_business_segment")),
+    "dim_lead_type": lambda wh: D.dim_lead_type(wh.sources, wh.numbering("dim_lead_type")),
+    "dim_lead_profile": lambda wh: D.dim_lead_profile(wh.sources, wh.numbering("dim_lead_profile")),
+    "dim_sales_team": lambda wh: D.dim_sales_team(wh.sources, wh.numbering("dim_sales_team")),
     "fact_order_performance": lambda wh: F_.fact_order_performance(
-        wh.sources, _dims_for_orders(wh)
+        wh.sources, _dims_for_orders(wh), wh.numbering("fact_order_performance")
+    ),
+    "fact_lead_conversion": lambda wh: F_.fact_lead_conversion(
+        wh.sources, _dims_for_leads(wh), wh.numbering("fact_lead_conversion")
     ),
-    "fact_lead_conversion": lambda wh: F_.fact_lead_conversion(wh.sources, _dims_for_leads(wh)),
     "etl_quality_report": _quality,
     SOURCE_CHECKS: _source_checks,
 }

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starmart.schemas import REQUIRED_SOURCES, SOURCES
+from starmart.sources.quoted_csv import read_quoted_csv
 
 # Texts a CSV export uses for a missing value; they are read as NULL.
 CSV_NULL_TOKENS = [
@@ -59,12 +60,15 @@ def _path(location: str, table: str, fmt: str) -> str:
     return f"{location.rstrip('/')}/{table}.{fmt}"
 
 
-def _open(spark: SparkSession, path: str, fmt: str, options: dict[str, str]) -> DataFrame:
+def _open(spark: SparkSession, path: str, fmt: str, options: dict[str, str], free_text: bool) -> DataFrame:
     if fmt == "parquet":
         return spark.read.options(**options).parquet(path)
     if fmt == "csv":
         base = {"header": "true", "inferSchema": "false", "escape": '"', "mode": "PERMISSIVE"}
-        text = spark.read.options(**{**base, **options}).csv(path)
+        if free_text and not options:
+            text = read_quoted_csv(spark, path)
+        else:
+            text = spark.read.options(**{**base, **options}).csv(path)
         columns = {name: F.col(f"`{name}`") for name in text.columns}
         return text.select([F.when(~c.isin(*CSV_NULL_TOKENS), c).alias(name) for name, c in columns.items()])
     return spark.read.format(fmt).options(**options).load(path)
@@ -119,8 +123,7 @@ def open_sources(
     for name, (table, _) in SOURCES.items():
         try:
             path = paths.get(name) or _path(location, table, fmt)
-            free_text = {"multiLine": "true"} if fmt == "csv" and name == "reviews" else {}
-            raw[name] = _open(spark, path, fmt, {**free_text, **options.get(name, {})})
+            raw[name] = _open(spark, path, fmt, options.get(name, {}), free_text=name == "reviews")
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
@@ -154,8 +157,9 @@ def read_sources(
     Fails with one :class:`MissingSourcesError` naming every missing required
     source.  An absent category translation source reads as an empty table of
     its two declared columns.  `options` gives per-source reader options.  Reviews hold
-    free text, so their CSV may have quoted line breaks; such a file cannot be
-    split.  ``{"reviews": {"multiLine": "false"}}`` splits files known to have none.
+    free text, so their CSV may have quoted line breaks (see
+    :mod:`starmart.sources.quoted_csv`); with options of their own they are read
+    by Spark's reader alone, which needs ``multiLine`` for such files.
     """
     return bind_sources(spark, open_sources(spark, location, fmt, options, paths))
 
