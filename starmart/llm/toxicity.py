@@ -1,9 +1,9 @@
 """A toxicity classifier that does not react to which group a text is about.
 
-A logistic regression over the words and word beginnings a text holds.  For every training text that names a group, the
-group is swapped for another of its kind, and the squared change of the text's
-score is added to the loss.  A term that only goes along with toxic texts thus gets
-no weight of its own, and a neutral mention is not held against a text.
+A logistic regression over the words and word beginnings a text holds.  For every training text that
+names a group, the group is swapped for each other of its kind and left out, and the squared
+changes of the text's log-odds are added to the loss.  A term that only goes along with toxic texts thus
+gets no weight, nor do its beginnings, and a neutral mention is not held against a text.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ IDENTITY_TERMS = (
     ("femmes", "hommes"),
     ("mujeres", "hombres"),
 )
-_SWAP = {term: kind[(i + 1) % len(kind)] for kind in IDENTITY_TERMS for i, term in enumerate(kind)}
+_KIND = {term: kind for kind in IDENTITY_TERMS for term in kind}
 _WORD = re.compile(r"[^\W\d_]+")
 
 REJECTED_FROM = 0.7
@@ -51,11 +51,21 @@ def _words(text: str | None) -> set[str]:
     return set(_WORD.findall((text or "").lower()))
 
 
-def _features(text: str | None) -> set[tuple[int, str]]:
-    words = _words(text)
+def _features(words: set[str]) -> set[tuple[int, str]]:
     return {(_WHOLE, w) for w in words} | {(n, w[:n]) for n in _BEGINNINGS for w in words if len(w) > n}
 
 
+def _counterfactuals(words: set[str]) -> list[set[str]]:
+    """The words without the groups they name, and with each swapped for every other of its kind."""
+    named = words & _KIND.keys()
+    if not named:
+        return []
+    rest = words - named
+    turns = range(1, max(len(_KIND[term]) for term in named))
+    return [rest, *(
+        rest | {kind[(kind.index(term) + turn) % len(kind)] for term in named for kind in [_KIND[term]]} for turn in turns)]
+
+
 class ToxicityModel:
     """Log-odds of each feature a text can hold, and of a text without any."""
 
@@ -88,7 +98,7 @@ def telling_features(texts: DataFrame, most: int) -> list[tuple[int, str]]:
         toxic: Counter = Counter()
         for batch in batches:
             for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                found = _features(text)
+                found = _features(_words(text))
                 uses.update(found)
                 if is_toxic:
                     toxic.update(found)
@@ -117,45 +127,55 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the rows of `docs` (doc_id, text) that `labels` (doc_id, toxic 0/1) covers.
 
-    At most about `sample` labelled texts are used, chosen by a hash of doc_id; the
-    driver gets which of at most `features` features and of the identity terms each of them holds.
+    At most about `sample` labelled texts are used, chosen by a hash of doc_id, so the list of
+    them can be sent to every task.  The driver gets which of at most `features` features and of the
+    identity terms each text holds, as it is and with the groups it names swapped.
     Without labelled texts every score is 0.5; NULL labels are left out.
     """
     known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic")
     share = min(1.0, sample / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = freeze(
-        docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text"),
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text"),
         "toxicity-sample")
-    listed = sorted({*telling_features(texts, features), *((_WHOLE, term) for term in _SWAP)})
+    listed = sorted({*telling_features(texts, features), *((_WHOLE, term) for term in _KIND)})
     column = {feature: i for i, feature in enumerate(listed)}
 
+    def columns(words: set[str]) -> list[int]:
+        return sorted(column[f] for f in column.keys() & _features(words))
+
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(column[f] for f in column.keys() & _features(text)) for text in batch["text"].to_pylist()]
+            words = [_words(text) for text in batch["text"].to_pylist()]
+            swapped = [[columns(other) for other in _counterfactuals(own)] for own in words]
             yield pa.RecordBatch.from_arrays(
-                [batch["toxic"], pa.array(found, pa.list_(pa.int32()))], names=["toxic", "held"])
+                [batch["toxic"], pa.array([columns(own) for own in words], pa.list_(pa.int32())),
+                 pa.array(swapped, pa.list_(pa.list_(pa.int32())))], names=["toxic", "held", "swapped"])
 
-    table = texts.mapInArrow(hold, "toxic int, held array<int>").toArrow()
+    table = texts.mapInArrow(hold, "toxic int, held array<int>, swapped array<array<int>>").toArrow()
     if not table.num_rows:
         return ToxicityModel({}, 0.0)
     toxic = table["toxic"].to_numpy().astype(float)
-    held = table["held"].combine_chunks()
-    matrix = np.zeros((len(toxic), len(listed) + 1), np.float32)
-    matrix[:, -1] = 1
-    matrix[np.repeat(np.arange(len(toxic)), np.diff(held.offsets.to_numpy())), held.flatten().to_numpy()] = 1
-
-    terms = [column[_WHOLE, term] for term in _SWAP]
-    others = [column[_WHOLE, other] for other in _SWAP.values()]
-    named = matrix[matrix[:, terms].any(axis=1)]
-    swapped = named.copy()
-    swapped[:, terms] = 0
-    swapped[:, others] = named[:, terms]
-    change = named - swapped
-    weights = _newton(matrix, toxic, 2 * swap_penalty * (change.T @ change))
+    matrix = _matrix(table["held"].combine_chunks(), len(listed) + 1)
+    swapped = table["swapped"].combine_chunks()
+    owner = np.repeat(np.arange(len(toxic)), np.diff(swapped.offsets.to_numpy()))
+    swapped = swapped.flatten()
+    penalty = np.zeros((matrix.shape[1],) * 2)
+    for first in range(0, len(owner), 20_000):
+        change = matrix[owner[first:first + 20_000]] - _matrix(swapped.slice(first, 20_000), matrix.shape[1])
+        penalty += 2 * swap_penalty * (change.T @ change)
+    weights = _newton(matrix, toxic, penalty)
     return ToxicityModel(dict(zip(listed, weights[:-1].tolist(), strict=True)), float(weights[-1]))
 
 
+def _matrix(held: pa.ListArray, width: int) -> np.ndarray:
+    """A row per list with 1 in the listed columns and in the last one."""
+    matrix = np.zeros((len(held), width), np.float32)
+    matrix[:, -1] = 1
+    matrix[np.repeat(np.arange(len(held)), np.diff(held.offsets.to_numpy())), held.flatten().to_numpy()] = 1
+    return matrix
+
+
 def _newton(matrix: np.ndarray, labels: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """Minimise log loss + `_HOLD` |w|^2 / 2 + w' penalty w / 2; the last weight is barely held back."""
     penalty = penalty.astype(float) + np.diag([_HOLD] * (matrix.shape[1] - 1) + [1e-3])
