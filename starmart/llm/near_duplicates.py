@@ -5,7 +5,8 @@ point processes over its weight, one for each doubling of the weight, so a run
 found a thousand times costs ten processes, not a thousand.  The earliest point in each of
 `SLOTS` slots makes the signature; two texts agree in a slot with the
 probability of their weighted Jaccard similarity.  Signatures are cut into bands, texts that share
-a band are candidates, and candidates are linked if the overlap of their multisets is large enough.
+a band are candidates.  A byte of each slot shows which of them may be similar at all; these
+are linked if the overlap of their multisets is large enough.
 
 Copies are joined into one node first.  Texts of one band bucket are not compared
 pair by pair: one of them is compared with those not yet in its group, then leaves the
@@ -19,10 +20,11 @@ import hashlib
 import math
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
@@ -34,6 +36,8 @@ BANDS, ROWS = 20, 5
 SLOTS = BANDS * ROWS
 SIMILARITY = 0.8
 BUCKET = 20_000
+BATCH_BYTES = 16_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shingle_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,13 +118,18 @@ def _bands(values: np.ndarray) -> np.ndarray:
     return mix(total + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def _sketches(values: np.ndarray) -> list[bytes]:
+    """A byte of each slot."""
+    return [row.tobytes() for row in (values >> np.uint64(8)).astype(np.uint8)]
+
+
 def _node(text: bytes) -> bytes:
     """Texts with the same words in the same order are one node."""
     return hashlib.md5(b" ".join(text.lower().split())).digest()
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """(doc_id, node, bands); texts without words have no node."""
+    """(doc_id, text_hash, node, bands, sketch); texts without words have no node."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,19 +137,47 @@ def _signed(docs: DataFrame) -> DataFrame:
             for first, end in slices(texts):
                 part = texts[first:end]
                 owner, runs, counts = shingle_counts(part)
-                bands = _bands(signatures(owner, runs, counts, len(part)))
+                values = signatures(owner, runs, counts, len(part))
                 filled = np.bincount(owner, minlength=len(part)) > 0
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(first, end - first),
+                        batch["text_hash"].slice(first, end - first),
                         pa.array([_node(t) if f else None for t, f in zip(part, filled, strict=True)], pa.binary()),
-                        pa.array(list(bands), pa.list_(pa.int64())),
+                        pa.array(list(_bands(values)), pa.list_(pa.int64())),
+                        pa.array(_sketches(values), pa.binary()),
                     ],
-                    names=["doc_id", "node", "bands"],
+                    names=["doc_id", "text_hash", "node", "bands", "sketch"],
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {id_type}, node binary, bands array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        sign, f"doc_id {id_type}, text_hash long, node binary, bands array<long>, sketch binary")
+
+
+def _promising(members: DataFrame, similarity: float) -> DataFrame:
+    """The members (bucket, node, hub, sketch) that may be similar to another of their bucket.
+
+    Their `hub` becomes one that they may be similar to.  Slots agree with the probability of the
+    similarity, so five standard errors below it next to no similar text is missed.
+    """
+    least = SLOTS * similarity - 5 * math.sqrt(SLOTS * similarity * (1 - similarity))
+
+    def choose(group: pa.Table) -> pa.Table:
+        group = group.sort_by("node")
+        sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+        hub = np.full(len(sketches), -1)
+        for i in range(len(sketches)):
+            if hub[i] < 0:
+                near = (sketches == sketches[i]).sum(axis=1) >= least
+                if near.sum() > 1:
+                    hub[near & (hub < 0)] = i
+        chosen = np.flatnonzero(hub >= 0)
+        return pa.table({
+            "bucket": group["bucket"].take(pa.array(chosen)), "node": group["node"].take(pa.array(chosen)),
+            "hub": group["node"].take(pa.array(hub[chosen]))})
+
+    return members.groupBy("bucket").applyInArrow(choose, "bucket long, node binary, hub binary")
 
 
 def _run_lists(docs: DataFrame) -> DataFrame:
@@ -204,8 +241,8 @@ def _linked(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             close = [
-                _close(np.frombuffer(left, "<u4"), np.frombuffer(right, "<u4"), similarity)
-                for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist(), strict=True)
+                _close(np.frombuffer(left.as_buffer(), "<u4"), np.frombuffer(right.as_buffer(), "<u4"), similarity)
+                for left, right in zip(batch["left"], batch["right"], strict=True)
             ]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
@@ -228,17 +265,43 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     not count.  A NULL doc_id gets the class of its text, or NULL if alone.  An empty
     table gives no rows; other columns are ignored.
     """
+    with _small_batches(docs.sparkSession):
+        return _classes(docs, similarity)
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Tasks get rows in batches of bounded size, since run lists can be long."""
+    before = spark.conf.get(_BATCH_SETTING, None)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, before)
+
+
+def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     signed = freeze(_signed(docs), "near-duplicate-signatures")
     nodes = signed.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    listed = nodes.select("node", "doc_id", F.explode("bands").alias("bucket"))
+        F.min(F.struct("doc_id", "text_hash")).alias("one"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    listed = nodes.select("node", "sketch", F.explode("bands").alias("bucket"))
     shared = listed.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    members = freeze(listed.join(shared, "bucket").select("bucket", "node", "doc_id", "hub"), "near-duplicate-buckets")
-    candidates = members.select("doc_id").distinct()
-    runs = freeze(
-        _run_lists(docs.join(candidates, "doc_id", "left_semi"))
-        .join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]),
-        "near-duplicate-runs")
+    members = listed.join(shared, "bucket")
+    members = freeze(
+        _promising(members.filter(F.col("n") <= BUCKET).drop("n"), similarity).unionByName(
+            members.filter(F.col("n") > BUCKET).drop("n", "sketch")),
+        "near-duplicate-buckets")
+    # One document of each node brings its text.  These grow with the corpus, so they are shuffled at every size.
+    candidates = nodes.select("node", "one").join(members.select("node").distinct(), "node", "left_semi").select(
+        F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("hash"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = texts.join(
+        candidates.hint("merge"),
+        texts["doc_id"].eqNullSafe(F.col("id")) & (texts["text_hash"] == F.col("hash")), "left_semi")
+    runs = freeze(_run_lists(texts).dropDuplicates(["node"]), "near-duplicate-runs")
 
     # First every text meets the smallest text it shares a bucket with.
     pairs = members.groupBy("node").agg(F.min("hub").alias("b")).select(F.col("node").alias("a"), "b").filter("a <> b")
