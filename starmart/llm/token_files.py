@@ -16,7 +16,6 @@ A file set is a folder with
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.session import checkpoint_dir, freeze
+from starmart.session import freeze
 
 PRECISION = 20
 LANES = 4096
@@ -115,33 +114,44 @@ class RangeCoder:
 # ---------------------------------------------------------------- tokenising
 
 
-_KEPT = 400_000
+_KEPT = 400_000  # words
+_KEPT_CHARS = 10_000_000
 _TEXTS_AT_ONCE = 300
+#: What can stand before and after a line break, to see whether a vocabulary cuts there.
+_ENDS = ["a", "1", ".", "!!", "é", "x'", "#"]
+_STARTS = ["\nB", "\n2", "\n.", "\né", "\n's", "\n#"]
 
 
 class ByteTokenizer:
     """Ids of texts, as little-endian 32-bit integers, with a byte-level vocabulary.
 
     Such a vocabulary cuts texts in front of a space that follows another character than white
-    space, so each distinct word with the space before it is tokenised once.
-    New words are tokenised many in a row and told apart by the bytes each id stands for.
+    space, and most do so in front of a line break between other characters as well.  So each distinct
+    word with the space or line break before it is tokenised once.  New words are tokenised many in a
+    row and told apart by the bytes each id stands for.  Texts that hold a special token are left
+    to the library.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         size = self._tokenizer.get_vocab_size()
         # A byte-level piece has one character for each byte.
         self._bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
         self._words: dict[str, bytes] = {}
+        self._chars = 0
         self._uncut: set[str] = set()  # words whose end and the space after them belong together
+        whole = self._whole([f"{end}{start}" for end in _ENDS for start in _STARTS])
+        parts = [a + b for a in self._whole(_ENDS) for b in self._whole(_STARTS)]
+        self._cuts_lines = whole == parts
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self._words) > _KEPT:
+        if len(self._words) > _KEPT or self._chars > _KEPT_CHARS:
             self._words.clear()
+            self._chars = 0
             self._uncut.clear()
-        cut = [text.split(" ") for text in texts]
+        cut = [[] if any(token in text for token in self._special) else self._cut(text) for text in texts]
         new = set().union(*cut).difference(self._words)
         self._uncut.update(word for word in new if not word or word[-1].isspace())
         self._learn(list(new))
@@ -151,6 +161,10 @@ class ByteTokenizer:
         known = self._words.__getitem__
         return [head + b"".join(map(known, words[1:])) for head, words in zip(heads, cut, strict=True)]
 
+    def _cut(self, text: str) -> list[str]:
+        """Words without the space before them, but with a line break before them."""
+        return (text.replace("\n", " \n") if self._cuts_lines else text).split(" ")
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(f.ids, "<u4").tobytes() for f in found]
@@ -158,13 +172,15 @@ class ByteTokenizer:
     def _learn(self, words: list[str]) -> None:
         self._words |= dict.fromkeys(self._uncut, b"")
         words = [word for word in words if word not in self._uncut]
-        rows = [words[at:at + 1000] for at in range(0, len(words), 1000)]
-        for row, ids in zip(rows, self._whole([" " + " ".join(row) for row in rows]), strict=True):
-            ends = np.cumsum([len(word.encode()) + 1 for word in row])
+        self._chars += sum(map(len, words))
+        spaced = [word if self._cuts_lines and word[0] == "\n" else f" {word}" for word in words]
+        rows = range(0, len(words), 1000)
+        for at, ids in zip(rows, self._whole(["".join(spaced[at:at + 1000]) for at in rows]), strict=True):
+            ends = np.cumsum([len(word.encode()) for word in spaced[at:at + 1000]])
             reached = np.cumsum(self._bytes[np.frombuffer(ids, "<u4")])
             last = (np.searchsorted(reached, ends) + 1) * 4
             first = 0
-            for word, end in zip(row, last.tolist(), strict=True):
+            for word, end in zip(words[at:at + 1000], last.tolist(), strict=True):
                 self._words[word] = ids[first:end]
                 first = end
 
@@ -182,7 +198,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     """Tokenise `docs` (doc_id, text) and write them in ascending doc_id order.
 
     `end_id` follows every document, so NULL and empty texts hold one id.
-    Repeated doc_ids are written each, side by side; NULL ids come first.
+    Repeated doc_ids are written each, side by side in the order of their texts; NULL ids come first.
     An empty table gives files without blocks.  Other columns are ignored.
     """
     end = np.array([end_id], "<u4").tobytes()
@@ -226,7 +242,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     # The shared table needs every count first, so ids are stored once before coding.
     stored = freeze(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         .mapInArrow(tokenise, "file int, block int, offset long, doc_ids array<long>, lengths array<long>, "
                               "ids binary, tokens array<long>, counts array<long>"),
         "token-ids",
@@ -306,8 +322,3 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
     return blocks.mapInArrow(decode, schema)
-
-
-def new_path(spark: SparkSession) -> str:
-    """A fresh folder for a file set under the session's shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/token-files/{uuid.uuid4().hex}"
