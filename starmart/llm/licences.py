@@ -1,10 +1,11 @@
 """Find licence notices: named phrases, and passages that hold most of a template's words.
 
-Passages are lines, and overlapping windows of words for notices that wrap.  Passages and
-templates are sets of words.  A passage matches a template if it holds at
-least `CONTAINMENT` of the template's words.  Such a passage must hold one of the template's rarest words, however
-few those are (a template of n words that needs k of them: one of the n - k + 1 rarest), so only passages with
-one of these are compared at all.
+Passages are overlapping windows of words a little longer than a notice, so line breaks do not
+matter and words scattered over a text do not add up.  Passages and templates are sets of words, rarest first.
+A passage matches a template if it holds at least `CONTAINMENT` of the template's words.  Such
+a passage must hold one of the template's rarest words (a template of n words that needs k of them: one of
+the n - k + 1 rarest), and enough words must follow the first shared one in both; only passages that
+pass these filters are compared.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import freeze
@@ -32,11 +33,15 @@ TEMPLATES = (
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be"),
 )
 
 _GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"  # what stands between words
@@ -78,61 +83,48 @@ def _joined(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
 
-def known_words(lines: DataFrame, templates=TEMPLATES) -> DataFrame:
-    """(key, n, known) for rows of (key, line): number of words, and those that templates use.
-
-    Other words of a line have no part in any overlap.
-    """
-    vocabulary = sorted({word for _, text in templates for word in _words(text)})
-    words = _split(F.lower("line"))
-    return lines.select(
-        "key", (F.size(words) - 2).alias("n"),
-        F.array_intersect(words, F.array(*[F.lit(w) for w in vocabulary])).alias("known"))
+def _vocabulary(templates) -> list[str]:
+    return sorted({word for _, text in templates for word in _words(text)})
 
 
-def known_in_windows(texts: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """The same for windows of words in rows of (key, text), whatever the line breaks.
+def _windows(words: Column, templates, containment: float) -> Column:
+    """The template words of every window with enough of them for any template.
 
     Any run of words a quarter longer than the longest template lies in one window.
-    Windows with too few known words for any template are left out.
     """
-    vocabulary = F.array(*[F.lit(w) for w in sorted({word for _, text in templates for word in _words(text)})])
+    vocabulary = F.array(*[F.lit(w) for w in _vocabulary(templates)])
     step = math.ceil(1.25 * max(len(_words(text)) for _, text in templates))
     least = min(math.ceil(containment * len(set(_words(text)))) for _, text in templates)
     # Each window is two neighbouring parts of `step` words; a last part may stand alone.
-    parts = texts.select("key", _split(F.lower("text")).alias("words")).select("key", F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("words") - 1, F.lit(1)), F.lit(step)),
-        lambda at: F.array_intersect(F.slice("words", at + 1, step), vocabulary)).alias("parts"))
-    windows = F.zip_with(
-        "parts", F.slice("parts", 2, F.size("parts")),
-        lambda part, following: F.array_union(part, F.coalesce(following, F.array().cast("array<string>"))))
-    return parts.select("key", F.explode(F.filter(windows, lambda known: F.size(known) >= least)).alias("known")).select(
-        "key", F.size("known").alias("n"), "known")
+    parts = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1)), F.lit(step)),
+        lambda at: F.array_intersect(F.slice(words, at + 1, step), vocabulary))
+    following = F.concat(F.slice(parts, 2, F.size(words)), F.array(F.array().cast("array<string>")))
+    return F.filter(F.zip_with(parts, following, F.array_union), lambda known: F.size(known) >= least)
 
 
-def template_matches(lines: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """(key, label, share) for every line that holds enough of a template's words.
+def template_matches(passages: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+    """(key, label, share) for every passage (key, known) that holds enough of a template's words.
 
-    `lines` comes from `known_words` or `known_in_windows`.  Equal matches of one key are given once.
+    `known` are the distinct words of the passage that templates use.  Equal matches of one key are given once.
     """
-    spark = lines.sparkSession
-    sets = [(i, label, sorted(set(_words(text)))) for i, (label, text) in enumerate(templates)]
-    lines = lines.filter(F.size("known") > 0)
-    frequency = lines.select(F.explode("known").alias("word")).groupBy("word").agg(F.count("*").alias("lines"))
-    table = spark.createDataFrame(
-        [(i, label, words, math.ceil(containment * len(words))) for i, label, words in sets],
-        "template int, label string, words array<string>, needed int")
-    rarest = F.row_number().over(Window.partitionBy("template").orderBy(F.coalesce("lines", F.lit(0)), "word"))
-    prefixes = (
-        table.select("*", F.explode("words").alias("word")).join(frequency, "word", "left")
-        .withColumn("place", rarest)
-        .filter(F.col("place") <= F.size("words") - F.col("needed") + 1)
-    )
+    # One row per word of the templates tells their order, rarest first.
+    uses = dict(passages.select(F.explode("known").alias("word")).groupBy("word").count().collect())
+    order = sorted(_vocabulary(templates), key=lambda word: (uses.get(word, 0), word))
+    rows = []
+    for i, (label, text) in enumerate(templates):
+        words = sorted(set(_words(text)), key=order.index)
+        needed = math.ceil(containment * len(words))
+        rows += [(i, label, words, needed, place, word) for place, word in enumerate(words[:len(words) - needed + 1])]
+    prefixes = passages.sparkSession.createDataFrame(
+        rows, "template int, label string, words array<string>, needed int, place int, word string")
+    ordered = passages.select("key", F.array_intersect(F.array(*[F.lit(w) for w in order]), "known").alias("known"))
     # At most one row per word of a template, whatever the size of the data.
-    candidates = lines.select("*", F.explode("known").alias("word")).join(
+    candidates = ordered.select("key", "known", F.posexplode("known").alias("before", "word")).join(
         F.broadcast(prefixes), "word").filter(
-        (F.col("n") >= F.col("needed"))  # shorter lines cannot hold enough words
-        & (F.size("words") - F.col("place") + 1 >= F.col("needed")))
+        (F.size("known") >= F.col("needed"))  # shorter passages cannot hold enough words
+        # Nor can those with too few words from the first shared one on.
+        & (F.least(F.size("known") - F.col("before"), F.size("words") - F.col("place")) >= F.col("needed")))
     shared = F.size(F.array_intersect("known", "words"))
     return candidates.withColumn("shared", shared).filter("shared >= needed").groupBy("key", "label").agg(
         F.max(F.col("shared") / F.size("words")).alias("share"))
@@ -152,12 +144,12 @@ def find_licences(docs: DataFrame, templates=TEMPLATES, containment: float = CON
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
-    lines = freeze(
-        known_words(keyed.select("key", F.explode(F.split("text", "\n")).alias("line")), templates), "licence-lines")
-    # A text of one line needs windows no more than its line does.
-    wrapped = keyed.filter(F.contains("text", F.lit("\n"))).select("key", "text")
-    windows = freeze(known_in_windows(wrapped, templates, containment), "licence-windows")
-    found = template_matches(lines.union(windows), templates, containment).groupBy("key").agg(
+    split = keyed.select("key", _split(F.lower("text")).alias("words"))
+    scanned = freeze(split.select(
+        "key", (F.size("words") - 2).cast("long").alias("n_words"),
+        _windows(F.col("words"), templates, containment).alias("windows")), "licence-windows")
+    found = template_matches(
+        scanned.select("key", F.explode("windows").alias("known")), templates, containment).groupBy("key").agg(
         F.collect_set("label").alias("more"), F.max("share").alias("share"))
 
     # Few texts hold a phrase; a plain search for its rarest part finds them.
@@ -170,13 +162,12 @@ def find_licences(docs: DataFrame, templates=TEMPLATES, containment: float = CON
 
     rows = keyed.groupBy("doc_id", "key").agg(F.count("*").alias("rows"))
     none = F.array().cast("array<string>")
-    # Equal rows have equal keys, so their lines were counted once for each.
     return (
-        lines.groupBy("key").agg(F.sum("n").alias("n"))
+        scanned.groupBy("key").agg(F.first("n_words").alias("n_words"))
         .join(rows, "key").join(named, "key", "left").join(found, "key", "left")
         .withColumn("base", F.coalesce("base", none))
         .select(
-            "doc_id", F.expr("n div rows").alias("n_words"), F.coalesce("n_base", F.lit(0).cast("long")).alias("n_base"),
+            "doc_id", "n_words", F.coalesce("n_base", F.lit(0).cast("long")).alias("n_base"),
             "first_word", "last_word", _joined(F.col("base")).alias("base_labels"),
             _joined(F.concat("base", F.coalesce("more", none))).alias("labels"),
             F.when(F.size("base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
