@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import audit as A
+from starmart.plans import buyers as B
+from starmart.plans import cities as C
 from starmart.plans import late_risk
 from starmart.plans import operations as O
 from starmart.plans import pages as P
 from starmart.plans import quality as Q
 from starmart.plans import reports as R
+from starmart.plans import rollups as RU
 from starmart.plans import summaries as S
 from starmart.plans import views as V
 from starmart.plans.warehouse import open_warehouse, store_warehouse
@@ -292,6 +295,32 @@ def repeat_customers(spark, source_dir):
     return O.repeat_customers(_wh(spark, source_dir), _sources(spark, source_dir)["orders"])
 
 
+def sales_cube(spark, source_dir):
+    """Store the sales cube and answer every slice from it."""
+    return RU.sales_slices(RU.store_sales_cube(_wh(spark, source_dir)))
+
+
+def delivery_percentiles(spark, source_dir):
+    return RU.delivery_percentiles(RU.store_delivery_days(_wh(spark, source_dir)))
+
+
+def customer_history(spark, source_dir):
+    return B.customer_history(_wh(spark, source_dir), _sources(spark, source_dir)["orders"])
+
+
+def second_purchase_curve(spark, source_dir):
+    return B.second_purchase_curve(_wh(spark, source_dir), _sources(spark, source_dir)["orders"])
+
+
+def category_associations(spark, source_dir):
+    return B.category_associations(_wh(spark, source_dir))
+
+
+def city_spellings(spark, source_dir):
+    sources = _sources(spark, source_dir)
+    return C.city_spellings(sources["customers"], sources["sellers"])
+
+
 def payment_reconciliation(spark, source_dir):
     sources = _sources(spark, source_dir)
     return O.payment_reconciliation(sources["order_items"], sources["payments"])
@@ -479,6 +508,6 @@ def lead_funnel_stream(spark, source_dir):
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "hashlib", "DataFrame", "SparkSession", "F", "A", "O", "P", "Q", "R", "S",
+    "annotations", "hashlib", "DataFrame", "SparkSession", "F", "A", "B", "C", "RU", "O", "P", "Q", "R", "S",
     "V", "LF", "MS", "late_risk", "open_warehouse", "checkpoint_dir", "raw_sources", "StoredWarehouse",
 }]
