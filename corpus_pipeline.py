@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import free_name
 from starmart.llm.jobs import new_folder, tokenizer_file
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import keep_one_of_each
@@ -21,7 +22,9 @@ from starmart.llm.toxicity import REJECTED_FROM, fit_toxicity, score_toxicity
 def reject_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that a classifier learnt from the table `labels` does not call toxic."""
     labels = spark.read.parquet(f"{source_dir.rstrip('/')}/labels.parquet")
-    return score_toxicity(docs, fit_toxicity(docs, labels)).filter(F.col("toxicity") < REJECTED_FROM).select(docs.columns)
+    score = free_name(docs, "toxicity")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels), score)
+    return scored.filter(F.col(score) < REJECTED_FROM).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -37,10 +40,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def balance_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: not at all, once or twice."""
     row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    copies = mix_sources(docs, key=row).groupBy("key").agg(F.sum("copies").alias("copies")).filter("copies > 0")
+    key, copies = free_name(docs, "key"), free_name(docs, "copies")
+    taken = mix_sources(docs, key=row).groupBy(F.col("key").alias(key)).agg(F.sum("copies").alias(copies))
     # Rows that are equal in every column share their copies.
-    once = docs.withColumn("_key", row).join(copies.withColumnRenamed("key", "_key"), "_key").dropDuplicates(["_key"])
-    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    once = docs.withColumn(key, row).join(taken.filter(F.col(copies) > 0), key).dropDuplicates([key])
+    return once.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

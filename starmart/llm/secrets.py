@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.columns import free_name
 from starmart.session import freeze
 
 
@@ -165,9 +166,10 @@ def mask_secrets(docs: DataFrame, ledger: str, mask: str = "[secret]") -> DataFr
 
     All rows and columns stay; texts without secrets are unchanged.
     """
-    blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    blob, found_spans = free_name(docs, "blob"), free_name(docs, "spans")
+    content = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     found = find_secrets(docs, ledger).filter(F.size("spans") > 0).select(
-        F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
+        F.col("blob").alias(blob), F.col("spans").alias(found_spans)).dropDuplicates([blob])
     none = F.expr("cast(array() AS array<struct<start: bigint, end: bigint>>)")
 
     def join_up(done: Column, span: Column) -> Column:
@@ -178,13 +180,13 @@ def mask_secrets(docs: DataFrame, ledger: str, mask: str = "[secret]") -> DataFr
             span["start"] < last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), longer)
         ).otherwise(F.concat(done, alone))
 
-    spans = F.aggregate("_spans", none, join_up)
+    spans = F.aggregate(found_spans, none, join_up)
     edges = F.concat(F.array(F.lit(0).cast("long")), F.flatten(F.transform(spans, lambda s: F.array(s["start"], s["end"]))),
                      F.array(F.length("text").cast("long")))
     # Between the edges stand kept text and secrets in turn.
     kept = F.transform(
         F.sequence(F.lit(1), F.size(edges), F.lit(2)),
         lambda i: F.substring(F.col("text"), (edges[i - 1] + 1).cast("int"), (edges[i] - edges[i - 1]).cast("int")))
-    masked = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(kept, mask))
-    return docs.withColumn("_blob", blob).join(found, "_blob", "left").select(
+    masked = F.when(F.col(found_spans).isNull(), F.col("text")).otherwise(F.array_join(kept, mask))
+    return docs.withColumn(blob, content).join(found, blob, "left").select(
         *[masked.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])

@@ -200,13 +200,16 @@ def _newton(matrix: np.ndarray, labels: np.ndarray, penalty: np.ndarray) -> np.n
     return weights
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`docs` with a `toxicity` column, 0 to 1; NULL and empty texts get the score of no words."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """`docs` with a new column, 0 to 1, which replaces one of its name.
+
+    NULL and empty texts get the score of no words.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array([model.score(text) for text in batch["text"].to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "toxicity"])
+            scores = pa.array([model.score(text.as_py()) for text in batch["text"]], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, column])
 
-    docs = docs.drop("toxicity")
-    return docs.mapInArrow(score, docs.withColumn("toxicity", F.lit(0.0)).schema)
+    docs = docs.drop(column)
+    return docs.mapInArrow(score, docs.withColumn(column, F.lit(0.0)).schema)
