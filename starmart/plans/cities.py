@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
-import sys
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.labels import fold_text
 from starmart.operators.components import connected_components
 
 SHORTEST = 5  # shorter names that differ are different cities
 
 
-def _accented() -> tuple[str, str]:
-    """Every letter that is another one with accents, and that letter."""
-    pairs = []
-    for code in range(0xC0, sys.maxunicode + 1):
-        plain = unicodedata.normalize("NFD", chr(code))[0]
-        # Syllable blocks decompose as well, but into letters of their own.
-        if plain != chr(code) and unicodedata.combining(unicodedata.normalize("NFD", chr(code))[-1]) and code < 0x10000:
-            pairs.append((chr(code), plain))
-    return "".join(p[0] for p in pairs), "".join(p[1] for p in pairs)
-
-
-def fold_name(name: str | Column) -> Column:
+def fold_name(name: str) -> Column:
     """Lower case without accents, with one space for whatever is no letter or digit."""
-    plain = F.regexp_replace(F.translate(F.lower(name), *_accented()), r"\p{M}", "")
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(fold_text(name), r"[^\p{L}\p{N}]+", " "))
 
 
 def city_spellings(customers: DataFrame, sellers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import elapsed_days, year_month
-from starmart.functions.labels import UNKNOWN
+from starmart.functions.labels import UNKNOWN, fold_text
 from starmart.functions.numeric import as_money, item_total_value, pct, round_half_up
 from starmart.operators.lookups import attach_label
 from starmart.plans.views import key_month, key_year, mean, orders_count, rate, revenue, with_category
@@ -172,3 +172,15 @@ def acquired_seller_sales(wh) -> DataFrame:
         F.coalesce("orders_count", F.lit(0)).cast("long").alias("orders_count"),
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
     )
+
+
+def review_words(reviews: DataFrame) -> DataFrame:
+    """Every word of review titles and messages: reviews that hold it, and their mean score.
+
+    Words are runs of letters, whatever their case and accents.  Reviews without a score or text are left out.
+    """
+    text = F.concat_ws("\n", "review_comment_title", "review_comment_message")
+    scored = reviews.where(F.col("review_score").isNotNull()).select("review_score", fold_text(text).alias("text"))
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(\p{L}+)")))
+    return scored.select("review_score", F.explode(words).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews_count"), F.avg("review_score").alias("avg_review_score"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.plans import audit as A
 from starmart.plans import buyers as B
 from starmart.plans import cities as C
+from starmart.plans import forecast as FC
 from starmart.plans import late_risk
 from starmart.plans import operations as O
 from starmart.plans import pages as P
@@ -321,6 +322,15 @@ def city_spellings(spark, source_dir):
     return C.city_spellings(sources["customers"], sources["sellers"])
 
 
+def sales_forecast(spark, source_dir):
+    return FC.sales_forecast(_wh(spark, source_dir))
+
+
+def review_words(spark, source_dir):
+    # Titles and messages are no part of the warehouse, so they are read from the source itself.
+    return O.review_words(raw_sources.open_sources(spark, source_dir)["reviews"])
+
+
 def payment_reconciliation(spark, source_dir):
     sources = _sources(spark, source_dir)
     return O.payment_reconciliation(sources["order_items"], sources["payments"])
@@ -508,6 +518,6 @@ def lead_funnel_stream(spark, source_dir):
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "hashlib", "DataFrame", "SparkSession", "F", "A", "B", "C", "RU", "O", "P", "Q", "R", "S",
+    "annotations", "hashlib", "DataFrame", "SparkSession", "F", "A", "B", "C", "FC", "RU", "O", "P", "Q", "R", "S",
     "V", "LF", "MS", "late_risk", "open_warehouse", "checkpoint_dir", "raw_sources", "StoredWarehouse",
 }]
