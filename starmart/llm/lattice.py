@@ -35,7 +35,7 @@ from starmart.llm.words import lower_words, mix, text_bytes
 from starmart.session import freeze
 
 _WORD_START = "▁"
-_MAX_PIECE = 16  # bytes; the few longer pieces are runs of symbols
+_LONG = 2_000  # bytes; longer words are scored one by one
 _SLOTS = 2**20
 _SLOT = np.uint64(_SLOTS - 1)
 _LN10 = math.log(10)
@@ -55,9 +55,12 @@ class Lattice:
     log_stop: float = math.log(0.4)
     _keys: np.ndarray = field(default=None, repr=False)
     _slots: np.ndarray = field(default=None, repr=False)
+    _longest: int = 0
+    _weights: tuple[dict[bytes, float], dict[bytes, float]] | None = field(default=None, repr=False)
 
     def __post_init__(self):
         """Two tables from parts of a piece's key to its number; the second takes what the first can't hold."""
+        self._longest = max(len(piece) for piece, _ in self.pieces)
         keys = np.array([_piece_key(piece, starts) for piece, starts in self.pieces], np.uint64)
         none, numbers = len(keys), np.arange(len(keys), dtype=np.int32)
         self._keys = np.append(keys, np.uint64(0))
@@ -86,7 +89,7 @@ class Lattice:
             piece = model.id_to_piece(i)
             starts = piece.startswith(_WORD_START)
             key = (piece.removeprefix(_WORD_START).encode().lower(), starts)
-            if 0 < len(key[0]) <= _MAX_PIECE and _WORD_START.encode() not in key[0]:
+            if key[0] and _WORD_START.encode() not in key[0]:
                 ranked.setdefault(key, i)
         for byte in range(256):
             for starts in (True, False):
@@ -101,14 +104,40 @@ class Lattice:
         totals = np.where(starts, weights[starts].sum(), weights[~starts].sum())
         self.log_p = np.log(weights / totals)
         self.log_stop = math.log(stop)
+        self._weights = None
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Natural log probability of each word, summed over all its segmentations."""
         out = np.empty(len(words))
         for index, codes in _same_length(words):
-            out[index] = self._forward(self._arcs(codes))[:, -1] + self.log_stop
+            if codes.shape[1] > _LONG:
+                out[index] = [self._long_score(words[i]) for i in index]
+            else:
+                out[index] = self._forward(self._arcs(codes))[:, -1] + self.log_stop
         return out
 
+    def _long_score(self, word: bytes) -> float:
+        """The same for one word of any length, byte by byte."""
+        if self._weights is None:
+            self._weights = {}, {}
+            for (piece, starts), p in zip(self.pieces, np.exp(self.log_p).tolist(), strict=True):
+                self._weights[not starts][piece] = p
+        first, later = self._weights
+        lengths = sorted({len(piece) for piece in later})
+        go_on = 1 - math.exp(self.log_stop)
+        sums, scale = [1.0], 0.0
+        for end in range(1, len(word) + 1):
+            total = first.get(word[:end], 0.0) if end <= self._longest else 0.0
+            for length in lengths:
+                if length >= end:
+                    break
+                total += sums[-length] * go_on * later.get(word[end - length:end], 0.0)
+            sums.append(total)
+            if total < 1e-200:
+                sums = [value / total for value in sums[-self._longest:]]
+                scale += math.log(total)
+        return math.log(sums[-1]) + scale + self.log_stop
+
     def expected_uses(self, words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, float]:
         """How often each piece is used, weighing segmentations by probability.
 
@@ -138,7 +167,7 @@ class Lattice:
         for start in range(length):
             key = np.full(count, 1 + (start == 0), np.uint64)
             keys = []
-            for end in range(start, min(length, start + _MAX_PIECE)):
+            for end in range(start, min(length, start + self._longest)):
                 key = _extend(key, codes[:, end])
                 keys.append(key)
             arcs.append(self._find(mix(np.stack(keys, axis=1))))
@@ -150,7 +179,7 @@ class Lattice:
         alpha = np.full((count, length + 1), -np.inf)
         alpha[:, 0] = 0
         for end in range(1, length + 1):
-            starts = range(max(0, end - _MAX_PIECE), end)
+            starts = range(max(0, end - self._longest), end)
             paths = np.stack(
                 [alpha[:, s] + log_p[arcs[s][:, end - s - 1]] + (go_on if s else 0.0) for s in starts], axis=1)
             alpha[:, end] = _log_sum(paths)
@@ -202,7 +231,9 @@ def fit_lattice(words: DataFrame, lattice: Lattice, rounds: int) -> Lattice:
         def count(batches: Iterator[pa.RecordBatch], model: Lattice = lattice) -> Iterator[pa.RecordBatch]:
             uses, seen = np.zeros(len(model.pieces)), 0.0
             for batch in batches:
-                part, n = model.expected_uses(batch["word"].to_pylist(), np.ones(batch.num_rows))
+                # Words of any length count, the longest in parts.
+                parts = [w[at:at + _LONG] for w in batch["word"].to_pylist() for at in range(0, len(w), _LONG)]
+                part, n = model.expected_uses(parts, np.ones(len(parts)))
                 uses, seen = uses + part, seen + n
             found = np.flatnonzero(uses)
             yield pa.RecordBatch.from_arrays(
@@ -259,7 +290,8 @@ def score_documents(
     `most_kinds` most frequent have counts of their own).  `model_file` is a sentencepiece vocabulary.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
-    base_score (log10 probability under add-one word counts) and score.
+    base_score (log10 probability under add-one word counts), score, and lattice_score (log10
+    probability by subword pieces alone, as if no word had been seen).
 
     NULL and empty texts hold the end token only.  Repeated rows are scored
     each.  Without training documents every word gets its lattice probability under the
@@ -315,7 +347,8 @@ def score_documents(
         by_kind = known["by_kind"].combine_chunks().flatten().to_numpy().reshape(len(place), kinds)
         uses = by_kind.sum(axis=1)
         base = np.log10(uses + 1.0) - base_total
-        log_p = log_shares(uses, by_kind, known["log_q"].to_numpy())
+        log_q = known["log_q"].to_numpy()
+        log_p = log_shares(uses, by_kind, log_q)
         rows, doc_ids = [], []
         for batch in unpack(group):
             doc_ids.append(batch["doc_id"])
@@ -327,8 +360,9 @@ def score_documents(
                     int((uses[at] > 0).sum()) + (ends[0] > 0),
                     float(base[at].sum()) + end_base,
                     float(np.logaddexp.reduce(paths)) / _LN10,
+                    float(log_q[at].sum() + math.log(end_share)) / _LN10,
                 ))
-        n_tokens, n_known, base_score, scores = zip(*rows, strict=True) if rows else ((), (), (), ())
+        n_tokens, n_known, base_score, scores, lattice_scores = zip(*rows, strict=True) if rows else ((),) * 5
         return pa.table({
             "doc_id": pa.chunked_array(doc_ids),
             "n_tokens": pa.array(n_tokens, pa.int64()),
@@ -336,6 +370,7 @@ def score_documents(
             "train_tokens": pa.array([tokens] * len(rows), pa.int64()),
             "base_score": pa.array(base_score, pa.float64()),
             "score": pa.array(scores, pa.float64()),
+            "lattice_score": pa.array(lattice_scores, pa.float64()),
         })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -344,6 +379,7 @@ def score_documents(
         .cogroup(statistics.groupBy("block"))
         .applyInArrow(
             score,
-            f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+            f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
+            "lattice_score double",
         )
     )
