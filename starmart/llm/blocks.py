@@ -11,18 +11,35 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.words import lower_words, text_bytes
 
 BLOCK_BYTES = 16_000_000
+BATCH_BYTES = 16_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _HELD_BYTES = 32_000_000  # what a task gathers before it packs
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """What is computed meanwhile reaches Python in batches of bounded size, since single rows can be large."""
+    before = spark.conf.get(_BATCH_SETTING, None)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, before)
+
+
 def in_blocks(docs: DataFrame, *columns) -> DataFrame:
     """(block, pack): documents with doc_id, text and other columns as given; see `unpack`."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

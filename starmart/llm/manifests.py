@@ -144,9 +144,11 @@ def document_manifest(docs: DataFrame, received: str = "text") -> DataFrame:
     their tree, equal ids by their leaves.  Repeated rows are leaves each.  Other columns are ignored.  An
     empty table gives no rows.
     """
-    leaves = docs.select(
+    # Texts are read once; from here on only digests move.
+    leaves = freeze(docs.select(
         "doc_id", "lang", record_digest([F.col(name) for name in FIELDS]).alias("digest"),
-        record_digest([F.col(received if name == "text" else name) for name in FIELDS]).alias("received_leaf"))
+        record_digest([F.col(received if name == "text" else name) for name in FIELDS]).alias("received_leaf")),
+        "manifest-leaves")
     placed = with_row_key(leaves, "row", [F.col("lang").isNotNull(), "lang", "doc_id", "digest", "received_leaf"])
     trees = placed.groupBy(F.col("lang").alias("of")).agg(F.min("row").alias("tree"), F.count("*").alias("leaves"))
     nodes = freeze(

@@ -20,13 +20,13 @@ import hashlib
 import math
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.blocks import small_batches
 from starmart.llm.words import FlatWords, mix, slices, text_bytes
 from starmart.operators.components import connected_components
 from starmart.session import freeze
@@ -36,8 +36,6 @@ BANDS, ROWS = 20, 5
 SLOTS = BANDS * ROWS
 SIMILARITY = 0.8
 BUCKET = 20_000
-BATCH_BYTES = 16_000_000
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shingle_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -265,24 +263,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     not count.  A NULL doc_id gets the class of its text, or NULL if alone.  An empty
     table gives no rows; other columns are ignored.
     """
-    with _small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession):
         return _classes(docs, similarity)
 
 
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Tasks get rows in batches of bounded size, since run lists can be long."""
-    before = spark.conf.get(_BATCH_SETTING, None)
-    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_BATCH_SETTING)
-        else:
-            spark.conf.set(_BATCH_SETTING, before)
-
-
 def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     signed = freeze(_signed(docs), "near-duplicate-signatures")
     nodes = signed.filter("node IS NOT NULL").groupBy("node").agg(
