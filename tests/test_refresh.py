@@ -132,14 +132,14 @@ def test_page_panels_have_one_schema_with_and_without_filters(spark):
         pages.marketing_funnel_page(wh, origin="search")["funnel_by_origin"].columns)
 
 
-def test_order_fact_does_no_lookup_twice(spark, monkeypatch):
+def test_order_fact_does_no_lookup_twice(spark):
     wh = Warehouse(make_sources(spark, _orders(2)))
     # Stored first, so that the plan holds the fact's own joins only.
     dims = {n: freeze(wh.table(n)) for n in [
         "dim_customer", "dim_order_status", "dim_product", "dim_seller", "dim_payment_type"]}
     seen = []
-    monkeypatch.setattr(facts, "with_row_key", lambda df, name, order: seen.append(df) or df.selectExpr("1L AS " + name, "*"))
-    facts.fact_order_performance(wh.sources, dims)
+    facts.fact_order_performance(
+        wh.sources, dims, lambda df, name, order: seen.append(df) or df.selectExpr("1L AS " + name, "*"))
     plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") <= 10
 
