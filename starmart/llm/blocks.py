@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.llm.words import lower_words, text_bytes
 
 BLOCK_BYTES = 16_000_000
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 4_000_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _HELD_BYTES = 32_000_000  # what a task gathers before it packs
 

@@ -36,6 +36,7 @@ BANDS, ROWS = 20, 5
 SLOTS = BANDS * ROWS
 SIMILARITY = 0.8
 BUCKET = 20_000
+_TEXT_BYTES = 200_000  # looked at together
 
 
 def shingle_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,7 +133,7 @@ def _signed(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch["text"])
-            for first, end in slices(texts):
+            for first, end in slices(texts, _TEXT_BYTES):
                 part = texts[first:end]
                 owner, runs, counts = shingle_counts(part)
                 values = signatures(owner, runs, counts, len(part))
@@ -184,7 +185,7 @@ def _run_lists(docs: DataFrame) -> DataFrame:
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch["text"])
-            for first, end in slices(texts):
+            for first, end in slices(texts, _TEXT_BYTES):
                 part = texts[first:end]
                 owner, runs, counts = shingle_counts(part)
                 use = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
