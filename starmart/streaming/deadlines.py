@@ -3,9 +3,12 @@
 Events of an order arrive as streams, each at most `LATENESS` after its own time and
 otherwise in any order.  The state of an order is the earliest deadline, the
 earliest time it was finished, and the earliest time it was under way.  A timer in event time
-wakes it once every event up to the deadline must have arrived; then the order is reported or not, for
+wakes its group once every event up to the deadline must have arrived; then the order is reported or not, for
 good.  Every order stays in the state, so that one that turns up again is not reported twice.
 
+Orders are dealt into a fixed number of groups by a hash of their id.  A group keeps its orders as one
+table and takes in the events of all of them at once, which is far cheaper than a call for each order.
+
 Events without an order id only move the clock, for times when no order does.
 """
 
@@ -14,6 +17,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +34,11 @@ MISSED = StructType([
     StructField("due", LongType()),
     StructField("under_way", BooleanType()),
 ])
+ORDER_GROUPS = 512  # fixed for the life of a checkpoint
+_GROUP = "order_group"
 _NEVER = 2**62
-_STATE = "due long, finished long, under_way long, settled boolean"
+_TIMES = ["due", "finished", "under_way"]
+_ORDERS = pa.schema([("order_id", pa.string()), *[(time, pa.int64()) for time in _TIMES], ("settled", pa.bool_())])
 
 
 def _micros(time: str | Column) -> Column:
@@ -46,38 +54,49 @@ def _time(micros: Column) -> Column:
 def _events(
     stream: DataFrame, time: str, due: Column | None = None, finished: Column | None = None, under_way: Column | None = None
 ) -> DataFrame:
-    """(order_id, at, due, finished, under_way) of a stream whose rows happen at `time`."""
-    given = {"due": due, "finished": finished, "under_way": under_way}
+    """(order_group, order_id, at, due, finished, under_way) of a stream whose rows happen at `time`."""
+    never = F.lit(_NEVER).cast("long")
     return stream.select(
-        "order_id", F.timestamp_micros(_micros(time)).alias("at"),
-        *[(F.lit(None) if value is None else value).cast("long").alias(name) for name, value in given.items()],
+        F.pmod(F.xxhash64("order_id"), F.lit(ORDER_GROUPS)).alias(_GROUP), "order_id",
+        F.timestamp_micros(_micros(time)).alias("at"),
+        *[(never if value is None else F.coalesce(value, never)).alias(name)
+          for name, value in zip(_TIMES, (due, finished, under_way), strict=True)],
     ).withWatermark("at", LATENESS)
 
 
 def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in the events of one order, or settle it once its deadline has passed."""
-    due, finished, under_way, settled = state.get if state.exists else (_NEVER, _NEVER, _NEVER, False)
+    """Take in the events of a group of orders, and settle those whose deadline has passed."""
+    known = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
     for batch in batches:
-        earliest = batch[["due", "finished", "under_way"]].min()
-        due, finished, under_way = (
-            int(min(old, new)) if pd.notna(new) else old
-            for old, new in zip((due, finished, under_way), earliest, strict=True))
-    if key[0] is None or settled:
+        times = [pa.array(batch[time].to_numpy(), pa.int64()) for time in _TIMES]
+        events = [pa.array(batch["order_id"], pa.string()), *times, pa.repeat(False, len(batch))]
+        known.append(pa.table(events, schema=_ORDERS).filter(pc.is_valid(events[0])))
+    found = pa.concat_tables(known).group_by("order_id", use_threads=False).aggregate([*[(time, "min") for time in _TIMES], ("settled", "any")])
+    if not found.num_rows:
         return
-    # Timers count milliseconds, so one is rounded up to lie at or after the deadline.
-    wake = -(-due // 1000)
-    if due < _NEVER and (state.hasTimedOut or wake <= state.getCurrentWatermarkMs()):
-        settled = True
-        if finished > due:
-            yield pd.DataFrame({"order_id": [key[0]], "due": [due], "under_way": [under_way <= due]})
-    state.update((due, finished, under_way, settled))
-    if due < _NEVER and not settled:
-        state.setTimeoutTimestamp(wake)
+    due, settled = found["due_min"], found["settled_any"]
+    # Timers count milliseconds, so a deadline is rounded up to lie at or before its timer.
+    last = state.getCurrentWatermarkMs() * 1000
+    waiting = pc.and_(pc.invert(settled), pc.less(due, _NEVER))
+    passed = pc.and_(waiting, pc.less_equal(due, last))
+    missed = found.filter(pc.and_(passed, pc.greater(found["finished_min"], due)))
+    if missed.num_rows:
+        yield pd.DataFrame({
+            "order_id": missed["order_id"].to_pylist(), "due": missed["due_min"].to_numpy(),
+            "under_way": pc.less_equal(missed["under_way_min"], missed["due_min"]).to_numpy()})
+    orders = pa.table([found["order_id"], *[found[f"{time}_min"] for time in _TIMES], pc.or_(settled, passed)], schema=_ORDERS)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _ORDERS) as out:
+        out.write_table(orders.combine_chunks())
+    state.update((sink.getvalue().to_pybytes(),))
+    next_due = pc.min(due.filter(pc.and_(waiting, pc.greater(due, last)))).as_py()
+    if next_due is not None:
+        state.setTimeoutTimestamp(-(-next_due // 1000))
 
 
 def _start(events: DataFrame, sink_path: str, checkpoint_path: str, trigger: dict | None) -> StreamingQuery:
-    missed = events.groupBy("order_id").applyInPandasWithState(
-        _watch, MISSED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    missed = events.groupBy(_GROUP).applyInPandasWithState(
+        _watch, MISSED, "orders binary", "append", GroupStateTimeout.EventTimeTimeout)
     writer = (
         missed.writeStream.outputMode("append")
         .foreachBatch(batch_writer(sink_path, KEYS, MISSED))
