@@ -6,6 +6,7 @@ import random
 from datetime import datetime, timedelta
 
 from starmart.streaming.deadlines import (
+    ORDER_GROUPS,
     overdue_deliveries,
     start_overdue_deliveries_stream,
     start_unpaid_orders_stream,
@@ -67,3 +68,18 @@ def test_overdue_deliveries(spark, tmp_path):
     schema = "event_time timestamp_ntz, order_id string, event string, order_estimated_delivery_date timestamp_ntz"
     _deliver(spark, tmp_path, {"events": (schema, events)}, start_overdue_deliveries_stream)
     assert sorted(map(tuple, overdue_deliveries(spark, f"{tmp_path}/sink").collect())) == sorted(expected)
+
+
+def test_state_groups_do_not_grow_with_the_orders(spark, tmp_path):
+    count = 2 * ORDER_GROUPS
+    ids = spark.range(count).selectExpr("'o' || id AS order_id", "timestamp_ntz'2022-01-01' AS order_purchase_timestamp")
+    tick = "timestamp_ntz'2023-01-01' AS {}"
+    ids.unionByName(spark.range(1).selectExpr("NULL AS order_id", tick.format("order_purchase_timestamp"))).write.parquet(f"{tmp_path}/orders")
+    paid = spark.range(0, count, 2).selectExpr("'o' || id AS order_id", "timestamp_ntz'2022-01-02' AS paid_at")
+    paid.unionByName(spark.range(1).selectExpr("NULL AS order_id", tick.format("paid_at"))).write.parquet(f"{tmp_path}/payments")
+    streams = [spark.readStream.schema(spark.read.parquet(f"{tmp_path}/{n}").schema).parquet(f"{tmp_path}/{n}")
+               for n in ("orders", "payments")]
+    query = start_unpaid_orders_stream(*streams, f"{tmp_path}/sink", f"{tmp_path}/progress")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= ORDER_GROUPS
+    assert unpaid_orders(spark, f"{tmp_path}/sink").count() == count // 2
