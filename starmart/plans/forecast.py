@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans.operations import category_monthly_revenue
+from starmart.session import freeze
 
 TREND_MONTHS = 18
 SHARE_MONTHS = 12
@@ -28,6 +29,7 @@ def sales_forecast(wh, cutoff: str = "2023-07-01", months: int = 6) -> DataFrame
     first = day.year * 12 + day.month - 1
     sold = category_monthly_revenue(wh).where(F.col("year_month").isNotNull()).select(
         "category", (_number("year_month") - first).alias("month"), "revenue").where("month < 0")
+    sold = freeze(sold, "category-months")  # read several times below
     recent = F.when(F.col("month") >= -SHARE_MONTHS, F.col("revenue")).otherwise(0.0)
     shares = sold.groupBy("category").agg(F.sum(recent).alias("recent"))
 

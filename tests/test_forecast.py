@@ -43,6 +43,12 @@ def test_future_sales_change_nothing(spark, data_dir):
     assert [r["forecast_revenue"] for r in first] == pytest.approx([r["forecast_revenue"] for r in second])
 
 
+def test_the_order_fact_is_read_once(spark, data_dir):
+    warehouse = open_warehouse(spark, f"{data_dir}/sf0.001")
+    fact = set(warehouse.table("fact_order_performance").inputFiles())
+    assert not fact & set(sales_forecast(warehouse).inputFiles())
+
+
 @pytest.mark.parametrize(("days_before", "expected"), [(20, 10.0), (600, 0.0)])
 def test_a_single_sale(spark, days_before, expected):
     bought = ts("2023-07-01") - timedelta(days=days_before)
