@@ -64,7 +64,8 @@ def monthly_updates(lines: DataFrame, orders: DataFrame, reviews: DataFrame) ->
     rows = (
         lines.where(F.col("order_id").isNotNull())
         .select("order_id", item_total_value("price", "freight_value").alias("item_total_value"))
-        .join(static, "order_id", "inner")
+        # A batch of lines can look small enough to broadcast, which would take every line through the driver.
+        .join(static.hint("merge"), "order_id", "inner")
     )
     zero = F.lit(None)
     markers = rows.dropDuplicates(["year", "month", "order_id"]).select(

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from starmart.plans.views import vw_lead_funnel, vw_sales_monthly
 from starmart.plans.warehouse import open_warehouse
 from starmart.schemas import SOURCES
-from starmart.sources.raw import bind_columns
+from starmart.sources.raw import bind_columns, read_sources
 from starmart.streaming import (
     current_lead_funnel,
     current_monthly_sales,
     start_lead_funnel_stream,
     start_monthly_sales_stream,
 )
+from starmart.streaming.monthly_sales import monthly_updates
 
 
 def split_into_files(spark, folder: str, table: str, target: Path, parts: int) -> list[Path]:
@@ -94,3 +95,10 @@ def test_lead_funnel_stream_matches_batch(spark, data_dir, tmp_path, sample):
         q.awaitTermination()
     got = current_lead_funnel(spark, wh.sources["mql"], sink)
     assert rows(got) == rows(vw_lead_funnel(wh))
+
+
+def test_order_lines_are_never_broadcast(spark, data_dir):
+    sources = read_sources(spark, f"{data_dir}/sf0.001")
+    updates = monthly_updates(sources["order_items"], sources["orders"], sources["reviews"])
+    plan = updates._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
