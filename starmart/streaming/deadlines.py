@@ -8,6 +8,7 @@ good.  Every order stays in the state, so that one that turns up again is not re
 
 Orders are dealt into a fixed number of groups by a hash of their id.  A group keeps its orders as one
 table and takes in the events of all of them at once, which is far cheaper than a call for each order.
+The groups are held by few tasks, since starting a task takes longer than its share of a usual batch.
 
 Events without an order id only move the clock, for times when no order does.
 """
@@ -35,6 +36,7 @@ MISSED = StructType([
     StructField("under_way", BooleanType()),
 ])
 ORDER_GROUPS = 512  # fixed for the life of a checkpoint
+STATE_PARTITIONS = 48  # at most; a checkpoint keeps the number that it began with
 _GROUP = "order_group"
 _NEVER = 2**62
 _TIMES = ["due", "finished", "under_way"]
@@ -102,7 +104,15 @@ def _start(events: DataFrame, sink_path: str, checkpoint_path: str, trigger: dic
         .foreachBatch(batch_writer(sink_path, KEYS, MISSED))
         .option("checkpointLocation", checkpoint_path)
     )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    # A query takes over the settings that its session has when it starts.
+    conf, partitions = events.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(partitions)
+    conf.set(partitions, min(int(usual), STATE_PARTITIONS))
+    try:
+        return writer.start()
+    finally:
+        conf.set(partitions, usual)
 
 
 def start_unpaid_orders_stream(

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from starmart.streaming.deadlines import (
     ORDER_GROUPS,
+    STATE_PARTITIONS,
     overdue_deliveries,
     start_overdue_deliveries_stream,
     start_unpaid_orders_stream,
@@ -83,3 +84,19 @@ def test_state_groups_do_not_grow_with_the_orders(spark, tmp_path):
     query.awaitTermination()
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= ORDER_GROUPS
     assert unpaid_orders(spark, f"{tmp_path}/sink").count() == count // 2
+
+
+def test_few_tasks_hold_the_state(spark, tmp_path):
+    schema = "event_time timestamp_ntz, order_id string, event string, order_estimated_delivery_date timestamp_ntz"
+    spark.createDataFrame([(START, "o1", "purchase", START + DAY), (END, None, None, None)], schema).write.parquet(f"{tmp_path}/events")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        query = start_overdue_deliveries_stream(
+            spark.readStream.schema(schema).parquet(f"{tmp_path}/events"), f"{tmp_path}/sink", f"{tmp_path}/progress")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == STATE_PARTITIONS
+    assert overdue_deliveries(spark, f"{tmp_path}/sink").count() == 1
