@@ -21,7 +21,6 @@ _POS = "__starmart_pos"
 _TIE = "__starmart_tie"
 _PART = "__starmart_part"
 _COUNT = "__starmart_count"
-_OFFSET = "__starmart_offset"
 _PICK = "__starmart_pick"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -69,21 +68,18 @@ def with_row_key(
     )
     part = F.shiftright(F.col(_POS), _ROW_BITS)
     # Row counts per partition: one small row per partition (the partition count
-    # bounds it), computed once here so later readers of the keyed table only
-    # scan the stored rows and join this tiny local table.
-    counts = sorted(
-        (r[_PART], r[_COUNT])
-        for r in ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT)).collect()
+    # bounds it), computed once here.  Readers of the keyed table look them up in
+    # a constant instead of a join, after which Spark would take the table for many
+    # times its size and shuffle whole facts to look up a dimension of a few rows.
+    counts = dict(
+        ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT)).collect()
     )
-    running, rows = 0, []
-    for pid, n in counts:
-        rows.append((pid, running))
-        running += n
-    offsets = df.sparkSession.createDataFrame(rows, f"{_PART} long, {_OFFSET} long")
+    offsets = [0]
+    for pid in range(max(counts, default=0)):
+        offsets.append(offsets[-1] + counts.get(pid, 0))
     local = F.col(_POS).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    keyed = ranged.join(F.broadcast(offsets), part == F.col(_PART)).withColumn(
-        key_name, (F.col(_OFFSET) + local + 1).cast("long")
-    )
+    offset = F.element_at(F.lit(offsets).cast("array<long>"), (part + 1).cast("int"))
+    keyed = ranged.withColumn(key_name, (offset + local + 1).cast("long"))
     return keyed.select(key_name, *columns)
 
 

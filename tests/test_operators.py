@@ -87,6 +87,12 @@ def test_row_key_splits_a_large_group_of_copies(spark):
     assert tuple(stats) == (1, 9000, 9000)
 
 
+def test_small_keyed_table_is_known_to_be_small(spark):
+    # Only then is it broadcast; otherwise each lookup shuffles the facts, by a key with few values.
+    keyed = with_row_key(spark.createDataFrame([("a",), ("b",)], "v string"), "key", ["v"], unique=True)
+    assert int(str(keyed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 100_000
+
+
 def test_dedupe_keeps_first_with_nulls_last(spark):
     df = spark.createDataFrame(
         [("c1", None, "x"), ("c1", "b", "y"), ("c1", "a", "z"), ("c2", None, None), (None, "q", "w")],
