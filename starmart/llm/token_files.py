@@ -16,6 +16,7 @@ A file set is a folder with
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.session import freeze
 
@@ -120,46 +122,61 @@ _TEXTS_AT_ONCE = 300
 #: What can stand before and after a line break, to see whether a vocabulary cuts there.
 _ENDS = ["a", "1", ".", "!!", "é", "x'", "#"]
 _STARTS = ["\nB", "\n2", "\n.", "\né", "\n's", "\n#"]
+#: A word of Latin or Cyrillic letters, perhaps with a line break before and marks other than apostrophes after it.
+_PLAIN = re.compile("(\n?)([A-Za-zÀ-ÖØ-öø-ʯЀ-ҁҊ-ԯ]+)([!-&(-/:-@[-`{-~]*)")
 
 
-class ByteTokenizer:
+class ByteTokenizer(dict):
     """Ids of texts, as little-endian 32-bit integers, with a byte-level vocabulary.
 
     Such a vocabulary cuts texts in front of a space that follows another character than white
     space, and most do so in front of a line break between other characters as well.  So each distinct
-    word with the space or line break before it is tokenised once.  New words are tokenised many in a
-    row and told apart by the bytes each id stands for.  Texts that hold a special token are left
-    to the library.
+    word with the space or line break before it is tokenised once, and this dictionary keeps its ids.
+    Texts that hold a special token are left to the library.
+
+    The usual vocabularies also cut between letters and marks.  With these, letters and the marks after
+    them are merged apart, so letters are merged once whatever marks follow them.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        size = self._tokenizer.get_vocab_size()
-        # A byte-level piece has one character for each byte.
-        self._bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(size)])
-        self._words: dict[str, bytes] = {}
         self._chars = 0
-        self._uncut: set[str] = set()  # words whose end and the space after them belong together
+        self._uncut = False  # whether a word's end and the space after it belonged together
+        self._marks: dict[str, bytes] = {"": b""}  # marks after letters, and line breaks
         whole = self._whole([f"{end}{start}" for end in _ENDS for start in _STARTS])
         parts = [a + b for a in self._whole(_ENDS) for b in self._whole(_STARTS)]
         self._cuts_lines = whole == parts
+        cutter = self._tokenizer.pre_tokenizer
+        self._cuts_marks = (
+            self._cuts_lines and self._tokenizer.normalizer is None and isinstance(cutter, ByteLevel)
+            and cutter.use_regex and not cutter.add_prefix_space)
+        self._merge = self._tokenizer.model.tokenize
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
+        as_is = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._spelling = {i: as_is.pre_tokenize_str(chr(i))[0][0] for i in range(0x530)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self._words) > _KEPT or self._chars > _KEPT_CHARS:
-            self._words.clear()
+        if len(self) > _KEPT or self._chars > _KEPT_CHARS:
+            self.clear()
+            self._marks = {"": b""}
             self._chars = 0
-            self._uncut.clear()
-        cut = [[] if any(token in text for token in self._special) else self._cut(text) for text in texts]
-        new = set().union(*cut).difference(self._words)
-        self._uncut.update(word for word in new if not word or word[-1].isspace())
-        self._learn(list(new))
-        # The first word has no space before it; texts with white space before a space stay whole.
-        cut = [words if self._uncut.isdisjoint(words) else [] for words in cut]
-        heads = self._whole([words[0] if words else text for text, words in zip(texts, cut, strict=True)])
-        known = self._words.__getitem__
-        return [head + b"".join(map(known, words[1:])) for head, words in zip(heads, cut, strict=True)]
+        heads, rests = [], []
+        for text in texts:
+            head, rest = text, b""
+            if not any(token in text for token in self._special):
+                # The first word has no space before it.
+                first, *words = self._cut(text)
+                self._uncut = not first or first[-1].isspace()
+                found = b"".join(map(self.__getitem__, words))
+                # Texts with white space before a space stay whole.
+                if not self._uncut:
+                    head, rest = first, found
+            heads.append(head)
+            rests.append(rest)
+        return [head + rest for head, rest in zip(self._whole(heads), rests, strict=True)]
 
     def _cut(self, text: str) -> list[str]:
         """Words without the space before them, but with a line break before them."""
@@ -169,20 +186,30 @@ class ByteTokenizer:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(f.ids, "<u4").tobytes() for f in found]
 
-    def _learn(self, words: list[str]) -> None:
-        self._words |= dict.fromkeys(self._uncut, b"")
-        words = [word for word in words if word not in self._uncut]
-        self._chars += sum(map(len, words))
-        spaced = [word if self._cuts_lines and word[0] == "\n" else f" {word}" for word in words]
-        rows = range(0, len(words), 1000)
-        for at, ids in zip(rows, self._whole(["".join(spaced[at:at + 1000]) for at in rows]), strict=True):
-            ends = np.cumsum([len(word.encode()) for word in spaced[at:at + 1000]])
-            reached = np.cumsum(self._bytes[np.frombuffer(ids, "<u4")])
-            last = (np.searchsorted(reached, ends) + 1) * 4
-            first = 0
-            for word, end in zip(words[at:at + 1000], last.tolist(), strict=True):
-                self._words[word] = ids[first:end]
-                first = end
+    def __missing__(self, word: str) -> bytes:
+        """The ids of a new word."""
+        if not word or word[-1].isspace():
+            self._uncut = True
+            return b""
+        self._chars += len(word)
+        plain = _PLAIN.fullmatch(word) if self._cuts_marks else None
+        if not plain:
+            spaced = word if self._cuts_lines and word[0] == "\n" else f" {word}"
+            ids = b"".join([self._id_bytes[i] for i in self._tokenizer.encode(spaced, add_special_tokens=False).ids])
+        elif plain[1] or plain[3]:
+            line, letters, marks = plain.groups()
+            for part in (line, marks):
+                if part not in self._marks:
+                    self._marks[part] = self._merged(part)
+            ids = (self._marks[line] + self._merged(letters) if line else self[letters]) + self._marks[marks]
+        else:
+            ids = self._merged(f" {word}")
+        self[word] = ids
+        return ids
+
+    def _merged(self, part: str) -> bytes:
+        """The ids of a part that the vocabulary does not cut."""
+        return b"".join([self._id_bytes[token.id] for token in self._merge(part.translate(self._spelling))])
 
 
 @lru_cache(maxsize=1)
@@ -209,7 +236,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
 
         def finished() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(h[1] for h in held), "<u4")
-            tokens, counts = np.unique(ids, return_counts=True)
+            counts = np.bincount(ids)
+            tokens = np.flatnonzero(counts)
             # Low and high halves apart compress better.
             halves = ids.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
             return pa.RecordBatch.from_pydict({
@@ -219,7 +247,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
                 "lengths": pa.array([[len(h[1]) // 4 for h in held]], pa.list_(pa.int64())),
                 "ids": pa.array([halves], pa.binary()),
                 "tokens": pa.array([tokens.tolist()], pa.list_(pa.int64())),
-                "counts": pa.array([counts.tolist()], pa.list_(pa.int64())),
+                "counts": pa.array([counts[tokens].tolist()], pa.list_(pa.int64())),
             })
 
         def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
