@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 
 _WORD_START = "▁"
 _KEPT = 600_000  # distinct words, and pairs of pieces, that a worker remembers
+_TEXTS_AT_ONCE = 300
 
 
 class _Remembered(dict):
@@ -154,7 +155,9 @@ def encode_documents(docs: DataFrame, model_file: str, with_ids: bool = True) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = _known_words(model_file)
-        for batch in batches:
+        # A few texts at a time, since their pieces take far more room than they do.
+        parts = (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, _TEXTS_AT_ONCE))
+        for batch in parts:
             out: dict[str, list] = {name: [] for name in ("n", "ids_hash", "text_hash", "ids", "decoded")}
             for text in batch["text"].to_pylist():
                 words = [known[word] for word in encoder.words(text or "")]

@@ -86,35 +86,48 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, math.fsum(odds)))))
 
 
-def telling_features(texts: DataFrame, most: int) -> list[tuple[int, str]]:
-    """The features of (toxic, text) rows that clearly tell the classes apart, at most `most`.
+def count_features(batches: Iterator[pa.RecordBatch], most: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """Texts and toxic texts that hold each feature, of (toxic, text) rows.
 
-    A feature is telling if its number of toxic texts is at least `_LEAST_SURPRISE` standard errors from
-    what the share of toxic texts among all would give.
+    Most features are rare, so counts are handed on once there are `most`, before they fill a task's
+    memory; a feature can then have several counts.
     """
+    uses: Counter = Counter()
+    toxic: Counter = Counter()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses: Counter = Counter()
-        toxic: Counter = Counter()
-        for batch in batches:
-            for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                found = _features(_words(text))
-                uses.update(found)
-                if is_toxic:
-                    toxic.update(found)
+    def counted() -> Iterator[pa.RecordBatch]:
         listed = list(uses)
-        for at in range(0, len(listed), 50_000):
-            part = listed[at:at + 50_000]
+        for at in range(0, len(listed), most):
+            part = listed[at:at + most]
             yield pa.RecordBatch.from_pydict({
                 "length": pa.array([f[0] for f in part], pa.int32()), "word": pa.array([f[1] for f in part]),
                 "uses": pa.array([uses[f] for f in part], pa.int64()),
                 "toxic": pa.array([toxic[f] for f in part], pa.int64())})
+        uses.clear()
+        toxic.clear()
+
+    for batch in batches:
+        for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+            found = _features(_words(text))
+            uses.update(found)
+            if is_toxic:
+                toxic.update(found)
+            if len(uses) >= most:
+                yield from counted()
+    yield from counted()
+
 
+def telling_features(texts: DataFrame, most: int) -> list[tuple[int, str]]:
+    """The features of (toxic, text) rows that clearly tell the classes apart, at most `most`.
+
+    A feature is telling if its number of toxic texts is at least `_LEAST_SURPRISE` standard errors from
+    what the share of toxic texts among all would give.
+    """
     share = texts.agg(F.avg("toxic")).first()[0] or 0.0
     expected = F.col("uses") * share
     surprise = F.abs(F.col("toxic") - expected) / F.sqrt(expected * (1 - share) + 1)
     rows = (
-        texts.mapInArrow(count, "length int, word string, uses long, toxic long")
+        texts.mapInArrow(count_features, "length int, word string, uses long, toxic long")
         .groupBy("length", "word").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
         .withColumn("surprise", surprise).filter(F.col("surprise") >= _LEAST_SURPRISE)
         .orderBy(F.desc("surprise"), "length", "word").limit(most).collect()
