@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, elapsed_days, elapsed_hours
@@ -28,36 +28,34 @@ def fact_order_performance(
 
     Plan shape: order-level keys (customer, status) are resolved on the orders,
     which are fewer than the lines; item-level keys (product, category, seller)
-    on the lines.  The join of lines, orders, summaries and order totals is then
-    all on order_id, so each input is shuffled once and the joins share that
-    partitioning.
+    on the lines.  Smaller dimensions come first, so that the wider shuffles carry
+    their keys instead of their text.  Order totals and the join of lines, orders and
+    summaries are then all on order_id, so they share one shuffle of each input.
     """
     orders = sources["orders"].where(F.col("order_id").isNotNull())
     items = sources["order_items"].where(F.col("order_id").isNotNull())
 
     items = items.withColumn("item_total_value", item_total_value("price", "freight_value"))
 
-    # Order totals are taken before any lookup, so no lookup is done twice.
-    copies = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("__order_rows"))
-    # Sum of line values per order over the order's lines; times the number of
-    # order rows it equals the sum over the order's fact rows.
-    item_sums = items.groupBy("order_id").agg(
-        F.sum(as_money("item_total_value")).alias("__items_total")
-    )
-
     orders = orders.withColumn("__status", normalize_label("order_status"))
-    orders = lookup_key(orders, dims["dim_customer"], [("customer_id", "customer_id")], "customer_key")
     orders = lookup_key(
         orders, dims["dim_order_status"], [("__status", "order_status")], "order_status_key",
         null_safe=True,
     )
+    orders = lookup_key(orders, dims["dim_customer"], [("customer_id", "customer_id")], "customer_key")
 
+    items = lookup_key(items, dims["dim_seller"], [("seller_id", "seller_id")], "seller_key")
     # One lookup brings both the product key and the product's category key.
     products = dims["dim_product"].select(
         F.col("product_id").alias("__pid"), "product_key", "category_key"
     )
     items = items.join(products, F.col("product_id") == F.col("__pid"), "left").drop("__pid")
-    items = lookup_key(items, dims["dim_seller"], [("seller_id", "seller_id")], "seller_key")
+
+    # Sum of line values per order over the order's lines; times the number of
+    # order rows it equals the sum over the order's fact rows.
+    order = Window.partitionBy("order_id")
+    orders = orders.withColumn("__order_rows", F.count(F.lit(1)).over(order))
+    items = items.withColumn("__items_total", F.sum(as_money("item_total_value")).over(order))
 
     payments = payment_summary(sources["payments"]).select(
         "order_id",
@@ -70,8 +68,6 @@ def fact_order_performance(
 
     lines = (
         items.join(orders, "order_id", "inner")
-        .join(copies, "order_id", "inner")
-        .join(item_sums, "order_id", "inner")
         .join(payments, "order_id", "left")
         .join(reviews, "order_id", "left")
     )

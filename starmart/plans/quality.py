@@ -3,9 +3,9 @@
 Source checks read the sources as given, before any cleaning or
 de-duplication.  Orphan checks count rows, not distinct keys, and treat NULL
 as equal to NULL; duplicate checks count rows beyond the first per key.
-Checks on one table are folded into one aggregate, and the three "order
-without ..." checks share one pass over the order ids of lines, payments and
-reviews, so the report scans each source about once.
+Checks on one table are folded into one aggregate, and in the report all checks
+on order ids share one pass over the ids of orders, lines, payments and reviews,
+so the report scans each source about once or twice.
 """
 
 from __future__ import annotations
@@ -119,30 +119,32 @@ def orders_without_reviews(sources) -> DataFrame:
     return _missing_child(sources, "has_reviews", "orders_without_reviews")
 
 
-def order_relationships(sources) -> DataFrame:
-    """The three order checks above from a single pass."""
-    c = _order_coverage(sources)
-    counts = c.agg(
-        *[
-            F.count_if(~F.coalesce(F.col(f), F.lit(False))).alias(n)
-            for f, n in [
-                ("has_items", "orders_without_items"),
-                ("has_payments", "orders_without_payments"),
-                ("has_reviews", "orders_without_reviews"),
-            ]
-        ]
-    )
-    return counts.select(
-        F.lit("relationships").alias("area"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("value"))
-                    for n in ["orders_without_items", "orders_without_payments", "orders_without_reviews"]
-                ]
-            )
-        ).alias("c"),
-    ).select("area", "c.check_name", "c.value")
+def order_id_checks(sources) -> DataFrame:
+    """The three order checks above, lines without an order, and repeated order ids.
+
+    The rows of the four tables are counted per order id, NULL like any other.  Counts
+    combine map-side, so each id is shuffled once per table and needs no join.
+    """
+    tables = ["orders", "order_items", "payments", "reviews"]
+    ids = [
+        sources[name].select("order_id", *[F.lit(int(t == name)).cast("long").alias(t) for t in tables])
+        for name in tables
+    ]
+    rows = _union(ids).groupBy("order_id").agg(*[F.sum(t).alias(t) for t in tables])
+    orders = F.col("orders")
+    checks = [
+        ("relationships", "orders_without_items", F.when(F.col("order_items") == 0, orders)),
+        ("relationships", "orders_without_payments", F.when(F.col("payments") == 0, orders)),
+        ("relationships", "orders_without_reviews", F.when(F.col("reviews") == 0, orders)),
+        ("relationships", "items_without_order", F.when(orders == 0, F.col("order_items"))),
+        ("duplicates", "duplicated_order_ids", F.when(orders > 1, orders - 1)),
+    ]
+    counts = rows.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(check) for _, check, n in checks])
+    found = F.array(*[
+        F.struct(F.lit(area).alias("area"), F.lit(check).alias("check_name"), F.col(check).cast("long").alias("value"))
+        for area, check, _ in checks
+    ])
+    return counts.select(F.explode(found).alias("c")).select("c.*")
 
 
 def items_without_order(sources) -> DataFrame:
@@ -238,10 +240,10 @@ def _nulls(column: str):
     return F.count_if(F.col(column).isNull())
 
 
-# Checks that read a single source, computed together with its row count.
+# Checks that read a single source, computed together with its row count.  Repeated
+# order ids are counted by `order_id_checks`.
 SOURCE_CHECKS = {
     "orders": [
-        ("duplicates", "duplicated_order_ids", lambda: _duplicates("order_id")),
         ("missing", "orders_missing_delivered_customer_date",
          lambda: _nulls("order_delivered_customer_date")),
     ],
@@ -286,8 +288,7 @@ def source_checks(sources) -> DataFrame:
     counts = _union(
         [
             source_profile(sources),
-            order_relationships(sources),
-            items_without_order(sources),
+            order_id_checks(sources),
             deals_without_mql(sources),
             closed_deal_sellers_not_in_marketplace_sellers(sources),
         ]

@@ -21,10 +21,9 @@ def payment_summary(payments: DataFrame) -> DataFrame:
     is the type of the largest payment (NULL values last), ties to the lowest
     sequence number, then the smaller type.
 
-    Two aggregation levels replace a distinct count: first per (order, type),
-    then per order, where the number of rows is the number of distinct types.
-    Both levels combine map-side, so an order with very many payments is never
-    gathered into one task.
+    The types of an order are gathered as a set, which is as small as the list of
+    payment types, so one shuffle does.  Rows combine map-side, so an order with very
+    many payments is never gathered into one task.
     """
     typed = payments.where(F.col("order_id").isNotNull()).withColumn(
         "payment_type", fill_unknown(normalize_label("payment_type"))
@@ -36,18 +35,12 @@ def payment_summary(payments: DataFrame) -> DataFrame:
         F.col("payment_sequential").isNull().alias("seq_missing"),
         F.col("payment_sequential").alias("seq"),
     )
-    per_type = typed.groupBy("order_id", "payment_type").agg(
-        F.sum(as_money(value)).alias("paid"),
-        F.max("payment_installments").alias("installments"),
-        F.count("payment_sequential").alias("records"),
-        F.min(rank).alias("best"),
-    )
-    per_order = per_type.groupBy("order_id").agg(
-        F.coalesce(F.sum("paid"), F.lit(0)).cast("double").alias("payment_value_total"),
-        F.max("installments").alias("payment_installments_max"),
-        F.count(F.lit(1)).alias("payment_method_count"),
-        F.sum("records").cast("long").alias("payment_records_count"),
-        F.min(F.struct(F.col("best"), F.col("payment_type"))).alias("main"),
+    per_order = typed.groupBy("order_id").agg(
+        F.coalesce(F.sum(as_money(value)), F.lit(0)).cast("double").alias("payment_value_total"),
+        F.max("payment_installments").alias("payment_installments_max"),
+        F.size(F.collect_set("payment_type")).cast("long").alias("payment_method_count"),
+        F.count("payment_sequential").alias("payment_records_count"),
+        F.min(F.struct(rank.alias("best"), F.col("payment_type"))).alias("main"),
     )
     return per_order.select(
         "order_id",

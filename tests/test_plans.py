@@ -7,6 +7,8 @@ import pytest
 from starmart import queries as q
 from starmart.operators import dedupe_keep_first
 from starmart.plans import reports as R
+from starmart.plans.quality import order_id_checks
+from starmart.plans.summaries import payment_summary
 from starmart.plans.warehouse import open_warehouse
 
 REPORTS = [
@@ -73,3 +75,25 @@ def test_dedupe_combines_rows_before_the_shuffle(spark):
     assert text.index("partial_min(") > text.index("Exchange hashpartitioning(k")
     assert picked.filter("k = 'hot'").collect()[0]["n"] == 0
     assert picked.count() == 201
+
+
+def shuffles(df) -> int:
+    return plan_text(df).count("Exchange hashpartitioning")
+
+
+def test_order_level_figures_take_one_shuffle(spark):
+    payments = spark.createDataFrame(
+        [("a", 1, "card", 1, 2.0), ("a", 2, "voucher", 1, 3.0), ("a", 3, " Card", 4, None)],
+        "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value double")
+    summary = payment_summary(payments)
+    assert shuffles(summary) == 1
+    assert summary.first().asDict() == {
+        "order_id": "a", "payment_value_total": 5.0, "payment_installments_max": 4, "payment_method_count": 2,
+        "payment_records_count": 3, "main_payment_type": "voucher", "payment_type_group": "mixed"}
+
+    ids = {"orders": ["a", "a", "b", None], "order_items": ["a", "c", "c"], "payments": [None, "a"], "reviews": ["b"]}
+    checks = order_id_checks({name: spark.createDataFrame([(i,) for i in found], "order_id string") for name, found in ids.items()})
+    assert shuffles(checks) == 1
+    assert {row["check_name"]: row["value"] for row in checks.collect()} == {
+        "orders_without_items": 2, "orders_without_payments": 1, "orders_without_reviews": 3,
+        "items_without_order": 2, "duplicated_order_ids": 1}
