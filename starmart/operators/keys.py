@@ -119,8 +119,10 @@ def dedupe_keep_first(
     ranking = []
     for i, c in enumerate(order):
         ranking += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
-    payload = [F.col(c).alias(c) for c in rest]
+    # Values that the order compares are taken from there, not carried a second time.
+    held = {c: f"_v{i}" for i, c in enumerate(order)}
+    payload = [F.col(c).alias(c) for c in rest if c not in held]
     picked = df.groupBy(*keys).agg(F.min(F.struct(*ranking, *payload)).alias(_PICK))
-    return picked.select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in rest]).select(
+    return picked.select(*keys, *[F.col(f"{_PICK}.{held.get(c, c)}").alias(c) for c in rest]).select(
         *df.columns
     )
