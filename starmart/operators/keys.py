@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,8 +94,15 @@ def lasting_keys(previous: DataFrame, next_key: int) -> Numbering:
         df: DataFrame, key_name: str, order_by: Sequence[str], unique: bool = True
     ) -> DataFrame:
         known = previous.select(key_name, *[F.col(c).alias(f"__starmart_{c}") for c in order_by])
-        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__starmart_{c}")) for c in order_by])
-        members = freeze(df.join(known, same, "left").select(key_name, *df.columns), "members")
+        same = [F.col(c) == F.col(f"__starmart_{c}") for c in order_by]
+        alike = [F.col(c).eqNullSafe(F.col(f"__starmart_{c}")) for c in order_by]
+        # Members with a NULL are matched apart: a null-safe join would shuffle all members
+        # again, though they were just brought together by these columns.
+        has_null = reduce(or_, [F.col(c).isNull() for c in order_by])
+        known_null = reduce(or_, [F.col(f"__starmart_{c}").isNull() for c in order_by])
+        matched = df.where(~has_null).join(known, reduce(and_, same), "left").unionByName(
+            df.where(has_null).join(known.where(known_null), reduce(and_, alike), "left"))
+        members = freeze(matched.select(key_name, *df.columns), "members")
         new = members.where(F.col(key_name).isNull()).drop(key_name)
         new = with_row_key(new, key_name, order_by, unique)
         return members.where(F.col(key_name).isNotNull()).unionByName(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import Numbering, lasting_keys, with_row_key
@@ -91,6 +91,19 @@ def changed_rows(old: DataFrame, new: DataFrame, content: list[str]) -> DataFram
     ).where(F.col(_NEW) != F.col(_OLD))
 
 
+def rewritten_rows(stored: DataFrame, gone: DataFrame, more: DataFrame, content: list[str]) -> DataFrame:
+    """The `stored` rows without those in `gone` (part and hashes of the content), and `more` rows.
+
+    All are dealt by part, so the rows of a part meet where they are written: one shuffle does.
+    """
+    dealt = _with_hashes(stored, content).withColumn(_OLD, F.lit(False)).unionByName(
+        gone.withColumn(_OLD, F.lit(True)), allowMissingColumns=True).unionByName(
+        _with_hashes(more, content).withColumn(_OLD, F.lit(None).cast("boolean"))).repartition(PART)
+    # Added rows have no mark and are looked at apart, so nothing removes them.
+    removed = F.max(_OLD).over(Window.partitionBy(PART, *_HASHES, F.col(_OLD).isNull()))
+    return dealt.withColumn(_NEW, removed).where(~F.coalesce(_NEW, F.lit(False))).select(*stored.columns)
+
+
 def _store_changes(
     before: StoredWarehouse, name: str, new: DataFrame, refresh: str, part_rows: int
 ) -> tuple[list[Stored], int, int]:
@@ -99,6 +112,9 @@ def _store_changes(
     stored, key = before.stored(name), SURROGATES.get(name)
     content = [c for c in columns if not (name in FACTS and c == key)]
     old = _with_part(before.table(name), name, part_rows)
+    if name == "fact_order_performance":
+        # New order lines come out of their joins dealt by order; so dealt, the stored ones meet them in place.
+        old = old.repartition("order_id")
     changed = freeze(changed_rows(old, new, content), "changes")
 
     fewer = F.col(_OLD) > F.col(_NEW)
@@ -119,14 +135,14 @@ def _store_changes(
     if key:
         next_key = max(next_key, (more.agg(F.max(key)).first()[0] or 0) + 1)
 
-    # One small number per part that holds a removed row or gets an added one.
-    touched = changed.where(fewer).select(F.explode(F.sequence(_FROM, _TO)).alias(PART)).union(more.select(PART))
+    # Only the small numbers of parts that hold a removed row or get an added one are collected.
+    gone = _with_hashes(changed.where(fewer), content).select(
+        F.explode(F.sequence(_FROM, _TO)).alias(PART), *_HASHES)
+    touched = gone.select(PART).union(more.select(PART))
     touched = {row[PART] for row in touched.distinct().collect()}
     stale = [s for s in stored if s.part is None or s.part in touched]
-    gone = _with_hashes(changed.where(fewer), content).select(*_HASHES)
-    kept = _with_hashes(read_stored(spark, before.location, name, stale), content).join(gone, _HASHES, "left_anti")
-    rows = _with_part(kept.select(*columns), name, part_rows).unionByName(more)
-    written = write_parts(rows, before.location, refresh, name, next_key)
+    rows = rewritten_rows(_with_part(read_stored(spark, before.location, name, stale), name, part_rows), gone, more, content)
+    written = write_parts(rows, before.location, refresh, name, next_key, together=True)
     now = [s for s in stored if s not in stale and s.folder] + written
     # Every folder records the next key, so that it is known whichever of them later goes.
     now = [replace(s, next_key=next_key) for s in now] or [Stored(name, 0, None, None, next_key)]
@@ -164,7 +180,9 @@ def refresh_changes(
         if before is None:
             key = SURROGATES.get(name)
             next_key = (new.agg(F.max(key)).first()[0] or 0) + 1 if key else None
-            written = write_parts(_with_part(new, name, part_rows), location, refresh, name, next_key)
+            # Tables with new keys are stored in the order of these.
+            written = write_parts(
+                _with_part(new, name, part_rows), location, refresh, name, next_key, together=key is not None)
             return name, written or [Stored(name, 0, None, None, next_key)], sum(s.row_count for s in written), 0
         return name, *_store_changes(before, name, new, refresh, part_rows)
 

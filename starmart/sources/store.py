@@ -104,14 +104,18 @@ def write_warehouse(
     return publish(spark, location, refresh, stored)
 
 
-def write_parts(rows: DataFrame, location: str, refresh: str, name: str, next_key: int | None) -> list[Stored]:
-    """Write rows with a column `part` as one folder per part, each sorted by the first column.
+def write_parts(
+    rows: DataFrame, location: str, refresh: str, name: str, next_key: int | None, together: bool = False
+) -> list[Stored]:
+    """Write rows with a column `part` as one folder per part, each file sorted by the first column.
 
-    A part is written by one task, so its size must be bounded.
+    A part is written by one task, so its size must be bounded.  Where the rows of a part
+    stand `together` already, they are written without a shuffle, by a few tasks at most.
     """
     path = f"{refresh_path(location, refresh)}/{name}"
     key = next(c for c in rows.columns if c != PART)
-    rows.repartition(PART).sortWithinPartitions(PART, key).write.mode("errorifexists").partitionBy(PART).parquet(path)
+    dealt = rows if together else rows.repartition(PART)
+    dealt.sortWithinPartitions(PART, key).write.mode("errorifexists").partitionBy(PART).parquet(path)
     try:
         counts = rows.sparkSession.read.parquet(path).groupBy(PART).count().collect()
     except AnalysisException:  # no row, so no file to read a schema from

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans.increments import SURROGATES, refresh_changes
+from starmart.plans.increments import _HASHES, SURROGATES, refresh_changes, rewritten_rows
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import DIMENSIONS, FACTS, WAREHOUSE, WAREHOUSE_TABLES
 from starmart.sources.raw import Sources, read_sources
@@ -88,3 +88,14 @@ def test_a_stopped_refresh_is_not_seen_and_the_next_one_finds_no_change(spark, r
     assert {(row["added_count"], row["removed_count"]) for row in report} == {(0, 0)}
     again = StoredWarehouse(spark, location)
     assert all(again.stored(name) == after.stored(name) for name in WAREHOUSE_TABLES)
+
+
+def test_changed_parts_are_rewritten_with_one_shuffle(spark):
+    rows = [(0, 1, "a"), (0, 2, "b"), (1, 3, "b"), (1, 3, "b"), (1, 4, None)]
+    stored = spark.createDataFrame(rows, "part long, id long, name string")
+    gone = spark.createDataFrame([(0, 2, "b"), (1, 3, "b")], stored.schema)
+    more = spark.createDataFrame([(1, 3, "b"), (2, 5, "c")], stored.schema)
+    hashed = gone.select("part", F.xxhash64("id", "name").alias(_HASHES[0]), F.hash("id", "name").alias(_HASHES[1]))
+    result = rewritten_rows(stored, hashed, more, ["id", "name"])
+    assert sorted(map(tuple, result.collect()), key=str) == [(0, 1, "a"), (1, 3, "b"), (1, 4, None), (2, 5, "c")]
+    assert result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange") == 1

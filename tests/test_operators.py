@@ -24,6 +24,7 @@ from starmart.operators import (
     orphan_count,
     with_row_key,
 )
+from starmart.operators.keys import lasting_keys
 
 
 def test_normalize_label_trims_unicode_space_and_nulls_tokens(spark):
@@ -147,3 +148,10 @@ def test_translate_labels_falls_back_and_prefers_the_smallest(spark):
     tr = spark.createDataFrame([("livros", "books"), ("livros", "Books"), (None, "x")], "name string, en string")
     got = sorted((tuple(r) for r in translate_labels(labels, tr, "name", "en", "english").collect()), key=str)
     assert got == sorted([("livros", "Books"), ("jogos", "jogos"), (None, None)], key=str)
+
+
+def test_members_keep_their_keys_and_null_is_a_member(spark):
+    before = spark.createDataFrame([(7, "b"), (3, None), (5, "z")], "key long, name string")
+    now = spark.createDataFrame([("a",), ("b",), (None,), ("c",)], "name string")
+    keyed = lasting_keys(before, 10)(now, "key", ["name"])
+    assert {row["name"]: row["key"] for row in keyed.collect()} == {"a": 10, "b": 7, None: 3, "c": 11}
